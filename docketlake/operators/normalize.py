@@ -153,7 +153,7 @@ def iso_text(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
-def _with_tags(rec: Column, tags: dict[str, Column]) -> Column:
+def with_tags(rec: Column, tags: dict[str, Column]) -> Column:
     """The record as JSON text with the tag keys set (an existing key of that name is replaced)."""
     names = list(tags)
     kept = F.map_filter(J.as_object(rec), lambda k, v: ~k.isin(names))
@@ -161,10 +161,29 @@ def _with_tags(rec: Column, tags: dict[str, Column]) -> Column:
     return F.to_json(F.map_concat(kept, added))
 
 
+def run_time(ingested_at: _dt.datetime) -> Column:
+    return F.lit(ingested_at).cast("timestamp")
+
+
+def api_tagged_json(rec: Column, court: Column, ingested_at: _dt.datetime) -> Column:
+    """An API record as JSON text tagged with _source_court and _ingested_at."""
+    return with_tags(rec, {"_source_court": court, "_ingested_at": iso_text(run_time(ingested_at))})
+
+
+def bulk_tagged_json(rec: Column, ingested_at: _dt.datetime, state: str = DEFAULT_STATE) -> Column:
+    """A bulk case as JSON text tagged with _source, _jurisdiction and _ingested_at."""
+    return with_tags(
+        rec,
+        {
+            "_source": F.lit(BULK_SOURCE),
+            "_jurisdiction": F.lit(state),
+            "_ingested_at": iso_text(run_time(ingested_at)),
+        },
+    )
+
+
 def tag_api(records: DataFrame, ingested_at: _dt.datetime) -> DataFrame:
     """API records with provenance: the page's court and one ingest time for the run."""
-    ts = F.lit(ingested_at).cast("timestamp")
-    rec = F.col("rec")
     return records.select(
         F.lit("api").alias("feed"),
         F.col("page_id").cast("string").alias("ref"),
@@ -172,15 +191,13 @@ def tag_api(records: DataFrame, ingested_at: _dt.datetime) -> DataFrame:
         F.col("court").alias("source_court"),
         F.lit(None).cast("string").alias("source_tag"),
         F.lit(None).cast("string").alias("jurisdiction_tag"),
-        ts.alias("ingested_at"),
-        _with_tags(rec, {"_source_court": F.col("court"), "_ingested_at": iso_text(ts)}).alias("record"),
+        run_time(ingested_at).alias("ingested_at"),
+        api_tagged_json(F.col("rec"), F.col("court"), ingested_at).alias("record"),
     )
 
 
 def tag_bulk(cases: DataFrame, ingested_at: _dt.datetime, state: str = DEFAULT_STATE) -> DataFrame:
     """Bulk cases with provenance: source 'cap', the configured state and one ingest time."""
-    ts = F.lit(ingested_at).cast("timestamp")
-    rec = F.col("rec")
     return cases.select(
         F.lit("bulk").alias("feed"),
         F.col("path").alias("ref"),
@@ -188,8 +205,6 @@ def tag_bulk(cases: DataFrame, ingested_at: _dt.datetime, state: str = DEFAULT_S
         F.lit(None).cast("string").alias("source_court"),
         F.lit(BULK_SOURCE).alias("source_tag"),
         F.lit(state).alias("jurisdiction_tag"),
-        ts.alias("ingested_at"),
-        _with_tags(
-            rec, {"_source": F.lit(BULK_SOURCE), "_jurisdiction": F.lit(state), "_ingested_at": iso_text(ts)}
-        ).alias("record"),
+        run_time(ingested_at).alias("ingested_at"),
+        bulk_tagged_json(F.col("rec"), ingested_at, state).alias("record"),
     )
