@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.operators import api_selection as A
-from docketlake.operators import clusters, normalize, profile
+from docketlake.operators import clusters, normalize, profile, reports
 from docketlake.session import use_json_rules
 from docketlake.sources import api_pages as P
 from docketlake.sources import bulk_archive as B
@@ -142,3 +142,8 @@ def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_case_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk cases stored in several files, clustered by id or by name and date."""
     return clusters.duplicate_case_clusters(spark, bulk_cases(spark, data_dir))
+
+
+def feed_decade_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case volume per decade and source straight from the raw feeds: normalize both, combine, count."""
+    return reports.by_decade(union_sources(spark, data_dir))

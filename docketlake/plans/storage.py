@@ -27,6 +27,11 @@ def stored(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sinks
 
 
+def parquet_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stored dataset with the unified schema in the fixed column order."""
+    return parquet_scan(spark, table_path(data_dir, "case_metadata"))
+
+
 def raw_jsonl_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive raw records of both feeds as JSON Lines (one output per feed) and read them back."""
     use_json_rules(spark)
