@@ -48,13 +48,14 @@ def _pending(spark: SparkSession, inputs: DataFrame, state_dir: str, key: str) -
 
 
 def _batches(spark: SparkSession, pending: DataFrame, key: str, batch_size: int) -> list[DataFrame]:
-    """Split pending inputs into hash buckets of about ``batch_size`` inputs each."""
+    """Split pending inputs into hash buckets of about ``batch_size`` inputs each; empty buckets are skipped."""
     n = pending.count()
     if n == 0:
         return []
     buckets = max(1, -(-n // batch_size))
     tagged = pending.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    return [tagged.where(F.col("_bucket") == b).drop("_bucket") for b in range(buckets)]
+    filled = sorted(r["_bucket"] for r in tagged.groupBy("_bucket").count().collect())
+    return [tagged.where(F.col("_bucket") == b).drop("_bucket") for b in filled]
 
 
 def _run_batches(

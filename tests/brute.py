@@ -414,3 +414,82 @@ def rebuild_from_archive(data_dir):
         else:
             out.append(bulk_row(doc))
     return out
+
+
+# ---------------------------------------------------------------- streams and clusters
+
+
+def stream_api_ingest(data_dir, courts=None):
+    recs = [r for r in api_records(data_dir) if courts is None or r["court"] in courts]
+    out = []
+    for (court, _), (r, _) in latest_by_key(recs).items():
+        if in_window(r["rec"]):
+            out.append(api_row(r["rec"], court))
+    return out
+
+
+def stream_year_counts(data_dir):
+    counts = {}
+    for (court, _), (r, _) in latest_by_key(api_records(data_dir)).items():
+        f = filed(r["rec"])
+        if f is not None and re.match(r"^[0-9]{4}", f):
+            k = (court, int(f[:4]))
+            counts[k] = counts.get(k, 0) + 1
+    return [(c, y, n) for (c, y), n in counts.items()]
+
+
+def stream_late_pages(data_dir, threshold=3600):
+    pages = rows(data_dir, "api_pages")
+    latest = {}
+    for p in pages:
+        k = (p["fetch_run"], p["court"], p["page_no"])
+        latest[k] = max(latest.get(k, p["fetched_at"]), p["fetched_at"])
+    out = []
+    for p in pages:
+        prev = latest.get((p["fetch_run"], p["court"], p["page_no"] - 1))
+        if p["page_no"] > 1 and prev is not None:
+            lag = (p["fetched_at"] - prev).total_seconds() // 1
+            if lag > threshold:
+                out.append((p["page_id"], p["fetch_run"], p["court"], p["page_no"], int(lag)))
+    return out
+
+
+def loose(text):
+    return re.sub(r"\s+", " ", text.strip()).lower()
+
+
+def duplicate_case_clusters(data_dir):
+    cases = bulk_cases(data_dir)
+    nodes = [(c["path"], c["position"]) for c in cases]
+    parent = {n: n for n in nodes}
+
+    def find(n):
+        while parent[n] != n:
+            parent[n] = parent[parent[n]]
+            n = parent[n]
+        return n
+
+    groups = {}
+    for c in cases:
+        n = (c["path"], c["position"])
+        cid = given(c["rec"], "id")
+        if cid not in (None, ""):
+            groups.setdefault(("id", cid), []).append(n)
+        name = given(c["rec"], "name")
+        d = as_text(c["rec"].get("decision_date"))
+        if name and d and loose(name):
+            groups.setdefault(("nd", loose(name), d), []).append(n)
+    for members in groups.values():
+        for m in members[1:]:
+            a, b = find(members[0]), find(m)
+            if a != b:
+                parent[a] = b
+    comps = {}
+    for n in nodes:
+        comps.setdefault(find(n), []).append(n)
+    out = []
+    for members in comps.values():
+        if len(members) > 1:
+            smallest = min(members, key=lambda x: (x[0].encode("utf-8"), x[1]))
+            out += [(p, pos, smallest[0], smallest[1], len(members)) for p, pos in members]
+    return out
