@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An integer part: optional surrounding white space around ASCII digits with an optional sign.
-_INTEGER_PART = r"^(?U)\s*[+-]?[0-9]+\s*$"
+# The rule "trim, split on '-', first part year, second part month (1 when there is
+# no second part), each an integer with optional surrounding white space" as one
+# pattern: group 1 is the year part, group 2 the month part, and anything after a
+# second '-' is ignored.  A part cannot carry a '-' sign, since '-' splits.
+_YEAR_MONTH = r"(?sU)^\s*(\+?[0-9]+)\s*(?:-\s*(\+?[0-9]+)\s*(?:-.*)?)?$"
 
 
 def strip(text: Column) -> Column:
@@ -24,10 +27,6 @@ def first10(text: Column) -> Column:
     return F.substring(text, 1, 10)
 
 
-def _int_part(part: Column) -> Column:
-    return F.when(part.rlike(_INTEGER_PART), F.trim(strip(part)).try_cast("int"))
-
-
 def year_month(text: Column, unparsed: int | None = None) -> tuple[Column, Column]:
     """Year and month of date text split on '-'.
 
@@ -35,10 +34,11 @@ def year_month(text: Column, unparsed: int | None = None) -> tuple[Column, Colum
     gets month 1.  When the text is NULL or '', or a needed part is not an
     integer, both are ``unparsed`` (NULL for the API feed, 0 for the bulk feed).
     """
-    parts = F.split(strip(text), "-")
-    y = _int_part(F.get(parts, 0))
-    m = F.when(F.size(parts) == 1, F.lit(1)).otherwise(_int_part(F.get(parts, 1)))
-    ok = text.isNotNull() & (strip(text) != "") & y.isNotNull() & m.isNotNull()
+    year_part = F.regexp_extract(text, _YEAR_MONTH, 1)
+    month_part = F.regexp_extract(text, _YEAR_MONTH, 2)
+    y = year_part.try_cast("int")
+    m = F.when(month_part == "", F.lit(1)).otherwise(month_part.try_cast("int"))
+    ok = F.coalesce((year_part != "") & y.isNotNull() & m.isNotNull(), F.lit(False))
     fallback = F.lit(unparsed).cast("int")
     return (
         F.when(ok, y).otherwise(fallback).cast("int"),

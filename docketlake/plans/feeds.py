@@ -13,17 +13,17 @@ from docketlake.session import use_json_rules
 from docketlake.sources import api_pages as P
 from docketlake.sources import bulk_archive as B
 from docketlake.sources import raw_archive as R
-from docketlake.sources.tables import read_table
+from docketlake.sources.tables import read_feed, read_table
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_json_rules(spark)
-    return read_table(spark, data_dir, "api_pages")
+    return read_feed(spark, data_dir, "api_pages")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     use_json_rules(spark)
-    return read_table(spark, data_dir, "bulk_files")
+    return read_feed(spark, data_dir, "bulk_files")
 
 
 def api_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +121,12 @@ def bulk_volume_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     use_json_rules(spark)
-    return R.archive_scan(read_table(spark, data_dir, "archive_lines"))
+    return R.archive_scan(read_feed(spark, data_dir, "archive_lines"))
 
 
 def archive_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     use_json_rules(spark)
-    return R.archive_integrity(read_table(spark, data_dir, "archive_lines"))
+    return R.archive_integrity(read_feed(spark, data_dir, "archive_lines"))
 
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

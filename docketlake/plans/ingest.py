@@ -33,7 +33,7 @@ from docketlake.sinks import files as S
 from docketlake.sources import api_pages as P
 from docketlake.sources import bulk_archive as B
 from docketlake.sources import raw_archive as R
-from docketlake.sources.tables import read_table
+from docketlake.sources.tables import read_feed, read_table
 
 API_ARCHIVE_LABEL = "api_opinions"
 BULK_ARCHIVE_LABEL = "bulk_cases"
@@ -232,13 +232,13 @@ def ingest_api(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """API-feed ingest of the saved pages with the default court list, window and cap."""
     out_dir = out_dir or work_dir(spark, "ingest-api")
     courts = A.listed_courts(read_table(spark, data_dir, "feed_courts"))
-    return ingest_api_pages(spark, read_table(spark, data_dir, "api_pages"), courts, out_dir).rows
+    return ingest_api_pages(spark, read_feed(spark, data_dir, "api_pages"), courts, out_dir).rows
 
 
 def ingest_bulk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bulk-feed ingest of the archive files."""
     out_dir = out_dir or work_dir(spark, "ingest-bulk")
-    return ingest_bulk_files(spark, read_table(spark, data_dir, "bulk_files"), out_dir).rows
+    return ingest_bulk_files(spark, read_feed(spark, data_dir, "bulk_files"), out_dir).rows
 
 
 def ingest_full(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -248,10 +248,10 @@ def ingest_full(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     db = fresh_database(spark, out_dir)
     courts = A.listed_courts(read_table(spark, data_dir, "feed_courts"))
     api = ingest_api_pages(
-        spark, read_table(spark, data_dir, "api_pages"), courts, f"{out_dir}/api", dataset=dataset, database=db
+        spark, read_feed(spark, data_dir, "api_pages"), courts, f"{out_dir}/api", dataset=dataset, database=db
     )
     bulk = ingest_bulk_files(
-        spark, read_table(spark, data_dir, "bulk_files"), f"{out_dir}/bulk", dataset=dataset, database=db
+        spark, read_feed(spark, data_dir, "bulk_files"), f"{out_dir}/bulk", dataset=dataset, database=db
     )
     return api.rows.unionByName(bulk.rows)
 
@@ -259,4 +259,4 @@ def ingest_full(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def rebuild_from_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unified rows rebuilt from the JSON Lines archive, stored partitioned, bad lines quarantined."""
     out_dir = out_dir or work_dir(spark, "rebuild")
-    return rebuild_from_archive_lines(spark, read_table(spark, data_dir, "archive_lines"), out_dir).rows
+    return rebuild_from_archive_lines(spark, read_feed(spark, data_dir, "archive_lines"), out_dir).rows

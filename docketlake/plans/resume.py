@@ -32,7 +32,7 @@ from docketlake.session import use_json_rules, work_dir
 from docketlake.sources import api_pages as P
 from docketlake.sources import bulk_archive as B
 from docketlake.sources.dataset import conform, parquet_scan, path_exists
-from docketlake.sources.tables import read_table
+from docketlake.sources.tables import read_feed, read_table
 
 
 def _done(spark: SparkSession, state_dir: str, key: str) -> DataFrame | None:
@@ -166,7 +166,7 @@ def resume_api_ingest(spark: SparkSession, data_dir: str, state_dir: str | None
     """Batched, restartable API ingest of the saved pages, run to the end."""
     state_dir = state_dir or work_dir(spark, "resume-api")
     courts = A.listed_courts(read_table(spark, data_dir, "feed_courts"))
-    pages = read_table(spark, data_dir, "api_pages")
+    pages = read_feed(spark, data_dir, "api_pages")
     result = None
     while result is None:
         result = resume_api_pages(spark, pages, courts, state_dir, max_batches=2)
@@ -176,7 +176,7 @@ def resume_api_ingest(spark: SparkSession, data_dir: str, state_dir: str | None
 def resume_bulk_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Batched, restartable bulk ingest of the archive files, run to the end."""
     state_dir = state_dir or work_dir(spark, "resume-bulk")
-    files = read_table(spark, data_dir, "bulk_files")
+    files = read_feed(spark, data_dir, "bulk_files")
     result = None
     while result is None:
         result = resume_bulk_files(spark, files, state_dir, max_batches=2)

@@ -17,7 +17,7 @@ from docketlake.sinks import files as S
 from docketlake.sources import api_pages as P
 from docketlake.sources import bulk_archive as B
 from docketlake.sources.dataset import conform, parquet_scan, path_exists
-from docketlake.sources.tables import read_table, table_path
+from docketlake.sources.tables import read_feed, read_table, table_path
 
 
 def stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def raw_jsonl_sink(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     use_json_rules(spark)
     out_dir = out_dir or work_dir(spark, "raw-archive")
     moment = _dt.datetime.now()
-    api = P.api_page_scan(read_table(spark, data_dir, "api_pages"))
-    bulk = B.bulk_shape_flatten(read_table(spark, data_dir, "bulk_files"))
+    api = P.api_page_scan(read_feed(spark, data_dir, "api_pages"))
+    bulk = B.bulk_shape_flatten(read_feed(spark, data_dir, "bulk_files"))
     api_path = S.write_jsonl(api, out_dir, "api_opinions", moment)
     bulk_path = S.write_jsonl(bulk, out_dir, "bulk_cases", moment)
     return (
@@ -209,7 +209,7 @@ def replace_partitions_write(spark: SparkSession, data_dir: str, out_dir: str |
     """Clean rerun of the bulk ingest over a copy of the stored dataset: touched partitions replaced."""
     out_dir = out_dir or work_dir(spark, "replace-partitions")
     dataset = copy_to_dataset(stored(spark, data_dir), f"{out_dir}/dataset")
-    batch = ingest_bulk_files(spark, read_table(spark, data_dir, "bulk_files"), f"{out_dir}/bulk").rows
+    batch = ingest_bulk_files(spark, read_feed(spark, data_dir, "bulk_files"), f"{out_dir}/bulk").rows
     return replace_touched_partitions(spark, batch, dataset)
 
 
@@ -258,5 +258,5 @@ def upsert_case_metadata(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or work_dir(spark, "upsert")
     dataset = copy_to_dataset(stored(spark, data_dir), f"{out_dir}/dataset")
     courts = listed_courts(read_table(spark, data_dir, "feed_courts"))
-    updates = ingest_api_pages(spark, read_table(spark, data_dir, "api_pages"), courts, f"{out_dir}/api").rows
+    updates = ingest_api_pages(spark, read_feed(spark, data_dir, "api_pages"), courts, f"{out_dir}/api").rows
     return upsert_rows(spark, updates, dataset, f"{out_dir}/staging/merge-1")

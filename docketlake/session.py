@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Repeated object keys in JSON keep the last value, as Python's json module does.
 _JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
@@ -23,6 +23,20 @@ def use_json_rules(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy row work such as JSON parsing.
+
+    Raw feed tables hold few, large values per row, so a small table can
+    arrive as a single split and parse in one task.  When the input has fewer
+    partitions than the cluster has cores, it is redistributed round-robin;
+    a large input already has many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raises if the session names none."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -65,8 +65,13 @@ def _case_array(doc):
 
 
 def _elements(files: DataFrame) -> DataFrame:
-    """Every element a readable case file yields, before the object check."""
-    return case_files(files).where("readable").select(
+    """Every element a readable case file yields, before the object check.
+
+    An unreadable file has a NULL document, which explodes to no rows; no
+    filter is placed before the explode, because the optimizer would push it
+    below the projection and parse every document again.
+    """
+    return case_files(files).select(
         "path", "folder", "file_name", F.posexplode(_case_array(F.col("doc"))).alias("position", "rec")
     ).withColumn("position", F.col("position").cast("int"))
 

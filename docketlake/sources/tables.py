@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketlake.session import spread
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -12,3 +14,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw feed table (saved pages, archive files, archive lines), spread over all cores.
+
+    Each row carries a whole JSON document to parse; see :func:`docketlake.session.spread`.
+    """
+    return spread(read_table(spark, data_dir, name))
