@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,17 +114,24 @@ def _store(
     database: str | None,
     table: str,
 ) -> tuple[DataFrame, str | None, str | None, str | None]:
-    """Write staged rows to the archive, the partitioned dataset, a CSV and a SQL table."""
+    """Write staged rows to the archive, the partitioned dataset, a CSV and a SQL table.
+
+    The four writes read the same staged table and do not depend on each
+    other, so they are submitted as concurrent Spark jobs.
+    """
     rows = staged.select(*UNIFIED_COLUMNS)
     if staged.isEmpty():
         return rows, None, None, None
-    archive = S.write_jsonl(staged.select("record"), f"{out_dir}/archive", archive_label, moment)
-    S.append_partitioned(rows, dataset)
-    csv = S.write_csv(rows, f"{out_dir}/csv", CSV_LABEL, moment)
     db = database or fresh_database(spark, out_dir)
     qualified = f"{db}.{table}"
-    S.append_table(spark, rows, qualified)
-    return rows, archive, csv, qualified
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        archive = pool.submit(S.write_jsonl, staged.select("record"), f"{out_dir}/archive", archive_label, moment)
+        stored = pool.submit(S.append_partitioned, rows, dataset)
+        csv = pool.submit(S.write_csv, rows, f"{out_dir}/csv", CSV_LABEL, moment)
+        sql = pool.submit(S.append_table, spark, rows, qualified)
+        stored.result()
+        sql.result()
+        return rows, archive.result(), csv.result(), qualified
 
 
 def _measure(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

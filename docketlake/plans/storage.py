@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,20 +111,25 @@ _STATUS_SCHEMA = T.StructType(
 )
 
 
-def export_reports(spark: SparkSession, df: DataFrame, out_dir: str) -> DataFrame:
+def export_reports(spark: SparkSession, df: DataFrame, out_dir: str, parallel: int = 4) -> DataFrame:
     """Compute and export each report to ``<out_dir>/<name>``; one failure does not stop the others.
 
-    Returns (report, row_count, status) with the row count read back from
-    the written CSV.
+    Reports are independent small aggregates, so up to ``parallel`` of them
+    run as concurrent Spark jobs.  Returns (report, row_count, status) with
+    the row count read back from the written CSV.
     """
-    results = []
-    for name, frame in report_frames(df).items():
+
+    def export(name: str, frame: DataFrame) -> tuple:
         path = f"{out_dir.rstrip('/')}/{name}"
         try:
             S.export_report(frame, path)
-            results.append((name, S.read_report(spark, path).count(), "ok"))
+            return name, S.read_report(spark, path).count(), "ok"
         except Exception:
-            results.append((name, None, "failed"))
+            return name, None, "failed"
+
+    frames = report_frames(df)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        results = list(pool.map(lambda item: export(*item), frames.items()))
     return spark.createDataFrame(results, _STATUS_SCHEMA)
 
 
