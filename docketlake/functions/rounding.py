@@ -11,7 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _round_ratio(num: Column, den: Column, digits: int, half_even: bool) -> Column:
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def _round_ratio(num: Column | str, den: Column | str, digits: int, half_even: bool) -> Column:
+    num, den = _col(num), _col(den)
     scale = 10**digits
     n = num.cast("decimal(38,0)") * F.lit(scale)
     d = den.cast("decimal(38,0)")
@@ -25,11 +30,11 @@ def _round_ratio(num: Column, den: Column, digits: int, half_even: bool) -> Colu
     return F.when(d == 0, F.lit(None)).otherwise((sign * q).cast("double") / F.lit(float(scale)))
 
 
-def ratio_half_even(num: Column, den: Column, digits: int = 2) -> Column:
+def ratio_half_even(num: Column | str, den: Column | str, digits: int = 2) -> Column:
     """num / den rounded to ``digits`` decimals, ties to even; NULL when den is 0."""
     return _round_ratio(num, den, digits, half_even=True)
 
 
-def ratio_half_up(num: Column, den: Column, digits: int = 2) -> Column:
+def ratio_half_up(num: Column | str, den: Column | str, digits: int = 2) -> Column:
     """num / den rounded to ``digits`` decimals, ties away from zero; NULL when den is 0."""
     return _round_ratio(num, den, digits, half_even=False)
