@@ -102,11 +102,26 @@ def bulk_date(rec: Column) -> Column:
     )
 
 
-def bulk_columns(rec: Column) -> list[Column]:
-    """The unified columns of a bulk case."""
+def padded(date_text: Column) -> Column:
+    """Partial ISO dates completed to a full date: '1846-11' to '1846-11-01', '1846' to '1846-01-01'."""
+    return (
+        F.when(date_text.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.concat(date_text, F.lit("-01")))
+        .when(date_text.rlike(r"^[0-9]{4}$"), F.concat(date_text, F.lit("-01-01")))
+        .otherwise(date_text)
+    )
+
+
+def bulk_columns(rec: Column, pad_partial_dates: bool = False) -> list[Column]:
+    """The unified columns of a bulk case.
+
+    Dates are kept as given; ``pad_partial_dates`` completes year-month and
+    year-only dates to the first day instead, as some consumers expect.
+    """
     d = bulk_date(rec)
     year, month = D.year_month(d, unparsed=0)
     first = D.first10(d)
+    if pad_partial_dates:
+        first = padded(first)
     return [
         J.id_text(rec).alias("case_id"),
         resolved_court(rec).alias("court"),
@@ -126,9 +141,9 @@ def normalize_api(records: DataFrame) -> DataFrame:
     return records.select("page_id", "position", *api_columns(F.col("rec"), F.col("court")))
 
 
-def normalize_bulk(cases: DataFrame) -> DataFrame:
+def normalize_bulk(cases: DataFrame, pad_partial_dates: bool = False) -> DataFrame:
     """Bulk cases (path, position, rec) to unified rows keyed by path, position."""
-    return cases.select("path", "position", *bulk_columns(F.col("rec")))
+    return cases.select("path", "position", *bulk_columns(F.col("rec"), pad_partial_dates))
 
 
 def court_resolve(cases: DataFrame) -> DataFrame:

@@ -113,20 +113,28 @@ def _store(
     moment: _dt.datetime,
     database: str | None,
     table: str,
+    mode: str = "append",
 ) -> tuple[DataFrame, str | None, str | None, str | None]:
     """Write staged rows to the archive, the partitioned dataset, a CSV and a SQL table.
 
+    ``mode`` is "append" (reruns add their rows again) or
+    "replace_partitions" (a clean rerun: the (source, year, month)
+    partitions the batch touches are replaced, all others kept).
+
     The four writes read the same staged table and do not depend on each
     other, so they are submitted as concurrent Spark jobs.
     """
     rows = staged.select(*UNIFIED_COLUMNS)
+    if mode not in ("append", "replace_partitions"):
+        raise ValueError(f"unknown write mode {mode!r}")
     if staged.isEmpty():
         return rows, None, None, None
     db = database or fresh_database(spark, out_dir)
     qualified = f"{db}.{table}"
     with ThreadPoolExecutor(max_workers=4) as pool:
         archive = pool.submit(S.write_jsonl, staged.select("record"), f"{out_dir}/archive", archive_label, moment)
-        stored = pool.submit(S.append_partitioned, rows, dataset)
+        write = S.replace_partitions if mode == "replace_partitions" else S.append_partitioned
+        stored = pool.submit(write, rows, dataset)
         csv = pool.submit(S.write_csv, rows, f"{out_dir}/csv", CSV_LABEL, moment)
         sql = pool.submit(S.append_table, spark, rows, qualified)
         stored.result()
@@ -147,9 +155,14 @@ def ingest_api_pages(
     ingested_at: _dt.datetime | None = None,
     database: str | None = None,
     table: str = SQL_NAME,
+    mode: str = "append",
     **selection,
 ) -> IngestResult:
-    """Saved API pages to stored unified rows, with the archive, CSV, SQL table and reports."""
+    """Saved API pages to stored unified rows, with the archive, CSV, SQL table and reports.
+
+    ``selection`` passes ``start``, ``end``, ``page_size`` and ``max_pages``
+    to :func:`select_api_records`.
+    """
     use_json_rules(spark)
     moment = ingested_at or _dt.datetime.now()
     dataset = dataset or f"{out_dir}/dataset"
@@ -159,7 +172,9 @@ def ingest_api_pages(
         chosen.select(*N.api_columns(F.col("rec"), F.col("court")), N.api_tagged_json(F.col("rec"), F.col("court"), moment).alias("record")),
         f"{out_dir}/staging/api",
     )
-    rows, archive, csv, qualified = _store(spark, staged, out_dir, dataset, API_ARCHIVE_LABEL, moment, database, table)
+    rows, archive, csv, qualified = _store(
+        spark, staged, out_dir, dataset, API_ARCHIVE_LABEL, moment, database, table, mode
+    )
     validation, rates, summary = _measure(spark, rows)
     return IngestResult(rows, dataset, archive, csv, qualified, validation, rates, summary, empty_pages(pages))
 
@@ -179,6 +194,8 @@ def ingest_bulk_files(
     state: str = DEFAULT_STATE,
     database: str | None = None,
     table: str = SQL_NAME,
+    mode: str = "append",
+    pad_partial_dates: bool = False,
 ) -> IngestResult:
     """Bulk archive files to stored unified rows; malformed files and elements are quarantined.
 
@@ -190,11 +207,16 @@ def ingest_bulk_files(
     cases = B.bulk_cases(files)
     staged = _stage(
         spark,
-        cases.select(*N.bulk_columns(F.col("rec")), N.bulk_tagged_json(F.col("rec"), moment, state).alias("record")),
+        cases.select(
+            *N.bulk_columns(F.col("rec"), pad_partial_dates),
+            N.bulk_tagged_json(F.col("rec"), moment, state).alias("record"),
+        ),
         f"{out_dir}/staging/bulk",
     )
     rejects = _stage(spark, B.bulk_skip_malformed(files), f"{out_dir}/rejects/bulk")
-    rows, archive, csv, qualified = _store(spark, staged, out_dir, dataset, BULK_ARCHIVE_LABEL, moment, database, table)
+    rows, archive, csv, qualified = _store(
+        spark, staged, out_dir, dataset, BULK_ARCHIVE_LABEL, moment, database, table, mode
+    )
     validation, rates, summary = _measure(spark, rows)
     return IngestResult(rows, dataset, archive, csv, qualified, validation, rates, summary, rejects)
 
@@ -236,11 +258,28 @@ def rebuild_from_archive_lines(spark: SparkSession, lines: DataFrame, out_dir: s
     return IngestResult(stored, dataset, None, None, None, validation, rates, summary, rejects)
 
 
-def ingest_api(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """API-feed ingest of the saved pages with the default court list, window and cap."""
+def chosen_courts(spark: SparkSession, data_dir: str, court: str | None = None) -> DataFrame:
+    """The listed courts of the feed, or just ``court`` when one is named."""
+    if court:
+        return spark.createDataFrame([(court,)], "court string")
+    return A.listed_courts(read_table(spark, data_dir, "feed_courts"))
+
+
+def ingest_api(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    court: str | None = None,
+    page_limit: int | None = None,
+) -> DataFrame:
+    """API-feed ingest of the saved pages: the listed courts (or one ``court``), default window and cap.
+
+    ``page_limit`` caps the pages per court; None or 0 keeps the default.
+    """
     out_dir = out_dir or work_dir(spark, "ingest-api")
-    courts = A.listed_courts(read_table(spark, data_dir, "feed_courts"))
-    return ingest_api_pages(spark, read_feed(spark, data_dir, "api_pages"), courts, out_dir).rows
+    courts = chosen_courts(spark, data_dir, court)
+    pages = read_feed(spark, data_dir, "api_pages")
+    return ingest_api_pages(spark, pages, courts, out_dir, max_pages=page_limit or MAX_PAGES).rows
 
 
 def ingest_bulk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -158,8 +158,8 @@ def api_record_latest(data_dir):
     return out
 
 
-def ingest_api(data_dir, cap=5000):
-    courts = listed(data_dir)
+def ingest_api(data_dir, cap=5000, courts=None):
+    courts = listed(data_dir) if courts is None else courts
     records = [r for r in api_records(data_dir) if r["court"] in courts and isinstance(r["rec"], dict)]
     latest = [r for r, _ in latest_by_key(records).values()]
     unkeyed = [r for r in records if integer_id(r["rec"]) is None]

@@ -109,6 +109,15 @@ def test_bulk_rules(spark):
     assert (got[19].filing_date, got[19].year, got[19].month) == ("  1852-03-", 1852, 3)
 
 
+def test_padded_partial_dates(spark):
+    use_json_rules(spark)
+    tree = {f"json/p{i}.json": json.dumps(r).encode() for i, r in enumerate(
+        [{"decision_date": "1846-11"}, {"decision_date": "1846"}, {"decision_date": "1846-11-05"}, {"decision_date": "x"}])}
+    got = {r.path: r for r in N.normalize_bulk(B.bulk_cases(files_of(spark, tree)), pad_partial_dates=True).collect()}
+    assert [got[f"json/p{i}.json"].filing_date for i in range(4)] == ["1846-11-01", "1846-01-01", "1846-11-05", "x"]
+    assert [(got[f"json/p{i}.json"].year, got[f"json/p{i}.json"].month) for i in range(4)] == [(1846, 11), (1846, 1), (1846, 11), (0, 0)]
+
+
 def test_bulk_tree(spark):
     use_json_rules(spark)
     tree = {

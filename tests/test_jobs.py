@@ -214,3 +214,19 @@ def test_ingest_full_side_outputs(spark, data_dir, scratch_dir):
     assert_same_rows(spark_rows(stored), want)
     archives = os.listdir(f"{scratch_dir}/api/archive") + os.listdir(f"{scratch_dir}/bulk/archive")
     assert sorted(a.split("_2")[0] for a in archives) == ["api_opinions", "bulk_cases"]
+
+
+def test_ingest_bulk_clean_rerun_replaces_partitions(spark, data_dir, scratch_dir):
+    files = read_table(spark, data_dir, "bulk_files")
+    dataset = f"{scratch_dir}/dataset"
+    ingest.ingest_bulk_files(spark, files, f"{scratch_dir}/one", dataset=dataset)
+    ingest.ingest_bulk_files(spark, files, f"{scratch_dir}/two", dataset=dataset, mode="replace_partitions")
+    want = [r[2:] for r in brute.normalize_bulk(data_dir)]
+    assert_same_rows(spark_rows(storage.parquet_scan(spark, dataset)), want)
+    ingest.ingest_bulk_files(spark, files, f"{scratch_dir}/three", dataset=dataset)
+    assert storage.parquet_scan(spark, dataset).count() == 2 * len(want)
+
+
+def test_ingest_api_one_court(spark, data_dir, scratch_dir):
+    got = ingest.ingest_api(spark, data_dir, scratch_dir, court="app9")
+    assert_same_rows(spark_rows(got), brute.ingest_api(data_dir, courts={"app9"}))
