@@ -80,10 +80,16 @@ def _run_batches(
     return True
 
 
-def _committed(spark: SparkSession, state_dir: str, key: str) -> DataFrame:
-    staged = spark.read.parquet(f"{state_dir}/staging")
-    batches = spark.read.parquet(f"{state_dir}/progress").select("batch").distinct()
-    return staged.join(batches, "batch", "left_semi").drop("batch")
+def _committed(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Staged rows of the batches whose progress entry was written; other staging folders are never read.
+
+    The list of finished batch ids is small (one per batch, not per input),
+    so it is read to the driver to name the folders to load.
+    """
+    batches = sorted(r["batch"] for r in spark.read.parquet(f"{state_dir}/progress").select("batch").distinct().collect())
+    staging = f"{state_dir}/staging"
+    paths = [f"{staging}/batch={b}" for b in batches]
+    return spark.read.option("basePath", staging).parquet(*paths).drop("batch")
 
 
 def _finish(spark: SparkSession, rows: DataFrame, state_dir: str) -> DataFrame:
@@ -110,17 +116,18 @@ def resume_api_pages(
     Returns None when stopped by ``max_batches`` before the end.
     """
     use_json_rules(spark)
-    listed = courts
 
     def stage(batch: DataFrame) -> DataFrame:
-        recs = A.keep_courts(P.page_records(batch), listed)
-        return recs.select("page_id", "court", "fetch_run", "fetched_at", "position", J.canonical(F.col("rec")).alias("record"))
+        recs = A.keep_courts(P.page_records(batch), courts)
+        return recs.select(
+            "page_id", "court", "fetch_run", "fetched_at", "position", J.canonical(F.col("rec")).alias("record")
+        )
 
     finished = _run_batches(spark, pages, "page_id", state_dir, batch_pages, stage, max_batches)
     if not finished:
         return None
-    staged = _committed(spark, state_dir, "page_id").withColumn("rec", J.parse(F.col("record")))
-    chosen = select_api_records(staged, listed)
+    staged = _committed(spark, state_dir).withColumn("rec", J.parse(F.col("record")))
+    chosen = select_api_records(staged, courts)
     return _finish(spark, chosen.select(*N.api_columns(F.col("rec"), F.col("court"))), state_dir)
 
 
@@ -140,26 +147,20 @@ def resume_bulk_files(
     use_json_rules(spark)
 
     def stage(batch: DataFrame) -> DataFrame:
-        rows = B.bulk_cases(batch).select(F.lit("row").alias("kind"), *N.bulk_columns(F.col("rec")),
-                                          F.lit(None).cast("string").alias("path"),
-                                          F.lit(None).cast("int").alias("position"),
-                                          F.lit(None).cast("string").alias("reason"))
-        rejects = B.bulk_skip_malformed(batch).select(
-            F.lit("reject").alias("kind"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in conform(rows).schema.fields],
-            "path", "position", "reason",
-        )
-        return rows.unionByName(rejects)
+        rows = B.bulk_cases(batch).select(F.lit("row").alias("kind"), *N.bulk_columns(F.col("rec")))
+        rejects = B.bulk_skip_malformed(batch).withColumn("kind", F.lit("reject"))
+        return rows.unionByName(rejects, allowMissingColumns=True)
 
     finished = _run_batches(spark, files, "path", state_dir, batch_files, stage, max_batches)
     if not finished:
         return None
-    staged = _committed(spark, state_dir, "path")
+    staged = _committed(spark, state_dir)
     return _finish(spark, staged.where(F.col("kind") == "row").select(*UNIFIED_COLUMNS), state_dir)
 
 
 def resumed_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
     """Rejected files and elements of the done batches, each once."""
-    return _committed(spark, state_dir, "path").where(F.col("kind") == "reject").select("path", "position", "reason")
+    return _committed(spark, state_dir).where(F.col("kind") == "reject").select("path", "position", "reason")
 
 
 def resume_api_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
