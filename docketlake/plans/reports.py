@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docketlake.operators import courts, duplicates, quality, reports, sketches, trends
-from docketlake.sources.tables import read_table
+from docketlake.session import use_json_rules
+from docketlake.sources.bulk_archive import bulk_cases
+from docketlake.sources.tables import read_feed, read_table
 
 
 def stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,4 +167,7 @@ def approx_distinct_case_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def court_name_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return courts.court_name_reconciliation(stored(spark, data_dir), read_table(spark, data_dir, "feed_courts"))
+    """Canonical court per stored court value, using the feed's court list and the bulk archive's court objects."""
+    use_json_rules(spark)
+    names = courts.bulk_court_names(bulk_cases(read_feed(spark, data_dir, "bulk_files")))
+    return courts.court_name_reconciliation(stored(spark, data_dir), read_table(spark, data_dir, "feed_courts"), names)

@@ -191,3 +191,31 @@ def test_rounding_is_exact(spark):
     df = spark.createDataFrame([(2675, 1000), (2665, 1000), (1, 3), (2, 3), (-2675, 1000)], "n long, d long")
     got = [(r.e, r.u) for r in df.select(ratio_half_even("n", "d").alias("e"), ratio_half_up("n", "d").alias("u")).collect()]
     assert got == [(2.68, 2.68), (2.66, 2.67), (0.33, 0.33), (0.67, 0.67), (-2.68, -2.68)]
+
+
+def test_court_reconciliation(spark):
+    from docketlake.operators import courts
+
+    # Made-up court values, feed courts and archive court objects.
+    stored = unified(spark, [
+        ("1", "ca1", "federal", None, None, None, 1, "courtlistener", None, None),
+        ("2", "First Circuit", "federal", None, None, None, 1, "courtlistener", None, None),
+        ("3", "hc-slug", "state", None, None, None, 1, "cap", 1850, 1),
+        ("4", "High  Court", "state", None, None, None, 1, "cap", 1850, 1),
+        ("5", "Odd Court", "state", None, None, None, 1, "cap", 1850, 1),
+        ("6", "odd court ", "state", None, None, None, 1, "cap", 1850, 1),
+        ("7", "Odd Court", "state", None, None, None, 1, "cap", 1850, 1),
+    ])
+    feed = spark.createDataFrame([("ca1", "First Circuit", "appellate", True)],
+                                 "court_slug string, court_label string, court_level string, listed boolean")
+    names = spark.createDataFrame([("hc-slug", "High Court", 3)], "court_slug string, court_label string, cases long")
+    got = {(r.source, r.court): (r.canonical_court, r.matched_by) for r in
+           courts.court_name_reconciliation(stored, feed, names).collect()}
+    assert got == {
+        ("courtlistener", "ca1"): ("ca1", "slug"),
+        ("courtlistener", "First Circuit"): ("ca1", "label"),
+        ("cap", "hc-slug"): ("hc-slug", "bulk_slug"),
+        ("cap", "High  Court"): ("hc-slug", "bulk_name"),
+        ("cap", "Odd Court"): ("Odd Court", "self"),
+        ("cap", "odd court "): ("Odd Court", "variant"),
+    }
