@@ -86,9 +86,10 @@ class LatestStore:
         )
 
     def read(self) -> DataFrame:
+        """The stored latest copies; empty (with the store's columns) before the first merge."""
         data = f"{self.path}/data"
         if not path_exists(self.spark, data):
-            return None
+            return batch_candidates(self.spark.createDataFrame([], PAGE_SCHEMA), None)
         return self.spark.read.parquet(data).drop("bucket")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.operators import normalize as N
-from docketlake.schema import PARTITION_COLUMNS, UNIFIED_COLUMNS
+from docketlake.schema import PARTITION_COLUMNS, UNIFIED_COLUMNS, UNIFIED_SCHEMA
 from docketlake.session import use_json_rules
 from docketlake.sources import bulk_archive as B
 from docketlake.sources.dataset import conform, path_exists
@@ -54,7 +54,7 @@ def stored_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """Rows committed by the stream so far (the file sink's log decides what is committed)."""
     path = f"{state_dir}/dataset"
     if not path_exists(spark, path):
-        return None
+        return spark.createDataFrame([], UNIFIED_SCHEMA)
     return spark.read.parquet(path).select(*UNIFIED_COLUMNS).transform(conform)
 
 
