@@ -1,9 +1,9 @@
 """Approximate measures that stay cheap at any scale.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-use Greenwald-Khanna summaries (``percentile_approx``); both are mergeable
-partial aggregates, so the shuffle carries one small sketch per group and
-partition.  Heavy courts use the Misra-Gries summary (Misra and Gries, 1982):
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, Apache
+DataSketches) and quantiles use Greenwald-Khanna summaries
+(``percentile_approx``); both are mergeable partial aggregates, so the
+shuffle carries one small binary sketch per group and partition.  Heavy courts use the Misra-Gries summary (Misra and Gries, 1982):
 each Arrow batch is reduced to at most ``k`` counters, which underestimate
 each court's rows by at most n/(k+1) for a batch of n rows, and summed
 counters from all batches underestimate by at most N/(k+1) in total.
@@ -22,22 +22,32 @@ from docketlake.operators.reports import valid_years
 from docketlake.schema import MIN_YEAR
 
 
-def approx_distinct_courts_by_year(df: DataFrame, min_year: int = MIN_YEAR, rsd: float = 0.01) -> DataFrame:
+def distinct_estimate(column: str, lg_k: int) -> F.Column:
+    """Estimated number of distinct non-NULL values, '' included.
+
+    The sketch skips empty strings, so every value is prefixed with one
+    character first: the mapping stays one-to-one and '' is counted.  The
+    relative standard error is about 1.04 / sqrt(2 ** lg_k).
+    """
+    marked = F.concat(F.lit("v"), F.col(column).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k)).cast("double")
+
+
+def approx_distinct_courts_by_year(df: DataFrame, min_year: int = MIN_YEAR, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct courts per (source, year); lg_k 14 gives about 0.8% standard error."""
     return (
         valid_years(df, min_year)
         .groupBy("source", "year")
-        .agg(F.approx_count_distinct("court", rsd).cast("double").alias("courts_estimate"))
+        .agg(distinct_estimate("court", lg_k).alias("courts_estimate"))
     )
 
 
-def approx_distinct_case_ids(df: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_case_ids(df: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Rows and estimated distinct case ids per source; lg_k 16 gives about 0.4% standard error."""
     return (
         df.where(named(F.col("case_id")))
         .groupBy("source")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct("case_id", rsd).cast("double").alias("ids_estimate"),
-        )
+        .agg(F.count(F.lit(1)).alias("rows"), distinct_estimate("case_id", lg_k).alias("ids_estimate"))
     )
 
 

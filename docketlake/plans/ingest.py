@@ -205,18 +205,21 @@ def ingest_bulk_files(
     moment = ingested_at or _dt.datetime.now()
     dataset = dataset or f"{out_dir}/dataset"
     cases = B.bulk_cases(files)
-    staged = _stage(
-        spark,
-        cases.select(
-            *N.bulk_columns(F.col("rec"), pad_partial_dates),
-            N.bulk_tagged_json(F.col("rec"), moment, state).alias("record"),
-        ),
-        f"{out_dir}/staging/bulk",
-    )
-    rejects = _stage(spark, B.bulk_skip_malformed(files), f"{out_dir}/rejects/bulk")
-    rows, archive, csv, qualified = _store(
-        spark, staged, out_dir, dataset, BULK_ARCHIVE_LABEL, moment, database, table, mode
-    )
+    with ThreadPoolExecutor(max_workers=1) as quarantine:
+        # Rejects do not feed the sinks, so they are written while the cases are staged and stored.
+        rejected = quarantine.submit(_stage, spark, B.bulk_skip_malformed(files), f"{out_dir}/rejects/bulk")
+        staged = _stage(
+            spark,
+            cases.select(
+                *N.bulk_columns(F.col("rec"), pad_partial_dates),
+                N.bulk_tagged_json(F.col("rec"), moment, state).alias("record"),
+            ),
+            f"{out_dir}/staging/bulk",
+        )
+        rows, archive, csv, qualified = _store(
+            spark, staged, out_dir, dataset, BULK_ARCHIVE_LABEL, moment, database, table, mode
+        )
+        rejects = rejected.result()
     validation, rates, summary = _measure(spark, rows)
     return IngestResult(rows, dataset, archive, csv, qualified, validation, rates, summary, rejects)
 

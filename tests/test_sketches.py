@@ -11,7 +11,7 @@ from docketlake.operators import sketches
 from docketlake.plans import reports
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
+@pytest.fixture(params=["sf0.01", "sf0.1", "odd"])
 def stored(request, spark, data_root):
     path = os.path.join(data_root, request.param)
     if not os.path.isdir(path):
