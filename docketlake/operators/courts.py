@@ -57,7 +57,9 @@ def _known(feed_courts: DataFrame, bulk_names: DataFrame | None = None) -> DataF
         )
         bulk_labels = (
             bulk_names.withColumn("_r", F.row_number().over(by_name)).where("_r = 1")
-            .select(loose_key(F.col("court_label")).alias("loose"), "court_slug", "court_label", F.lit(4).alias("_rule"))
+            .select(
+                loose_key(F.col("court_label")).alias("loose"), "court_slug", "court_label", F.lit(4).alias("_rule")
+            )
         )
         both = both.unionByName(bulk_slugs).unionByName(bulk_labels)
     best = Window.partitionBy("loose").orderBy("_rule", "court_slug")

@@ -138,7 +138,11 @@ def basic_summary(df: DataFrame) -> DataFrame:
                 )
             ).alias("_e")
         )
-        .select(F.col("_e.metric").alias("metric"), F.lit(None).cast("string").alias("key"), F.col("_e.value").alias("value"))
+        .select(
+            F.col("_e.metric").alias("metric"),
+            F.lit(None).cast("string").alias("key"),
+            F.col("_e.value").alias("value"),
+        )
         .where(F.col("value").isNotNull())
     )
     for dim in ("source", "jurisdiction"):

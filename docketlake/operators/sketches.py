@@ -3,10 +3,12 @@
 Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, Apache
 DataSketches) and quantiles use Greenwald-Khanna summaries
 (``percentile_approx``); both are mergeable partial aggregates, so the
-shuffle carries one small binary sketch per group and partition.  Heavy courts use the Misra-Gries summary (Misra and Gries, 1982):
-each Arrow batch is reduced to at most ``k`` counters, which underestimate
-each court's rows by at most n/(k+1) for a batch of n rows, and summed
-counters from all batches underestimate by at most N/(k+1) in total.
+shuffle carries one small binary sketch per group and partition.
+
+Heavy courts use the Misra-Gries summary (Misra and Gries, 1982): each Arrow
+batch is reduced to at most ``k`` counters, which underestimate each court's
+rows by at most n/(k+1) for a batch of n rows, and summed counters from all
+batches underestimate by at most N/(k+1) in total.
 """
 
 from __future__ import annotations

@@ -169,7 +169,10 @@ def ingest_api_pages(
     chosen = select_api_records(P.page_records(pages), courts, **selection)
     staged = _stage(
         spark,
-        chosen.select(*N.api_columns(F.col("rec"), F.col("court")), N.api_tagged_json(F.col("rec"), F.col("court"), moment).alias("record")),
+        chosen.select(
+            *N.api_columns(F.col("rec"), F.col("court")),
+            N.api_tagged_json(F.col("rec"), F.col("court"), moment).alias("record"),
+        ),
         f"{out_dir}/staging/api",
     )
     rows, archive, csv, qualified = _store(

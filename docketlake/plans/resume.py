@@ -86,7 +86,8 @@ def _committed(spark: SparkSession, state_dir: str) -> DataFrame:
     The list of finished batch ids is small (one per batch, not per input),
     so it is read to the driver to name the folders to load.
     """
-    batches = sorted(r["batch"] for r in spark.read.parquet(f"{state_dir}/progress").select("batch").distinct().collect())
+    progress = spark.read.parquet(f"{state_dir}/progress").select("batch").distinct()
+    batches = sorted(r["batch"] for r in progress.collect())
     staging = f"{state_dir}/staging"
     paths = [f"{staging}/batch={b}" for b in batches]
     return spark.read.option("basePath", staging).parquet(*paths).drop("batch")

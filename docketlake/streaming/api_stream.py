@@ -105,7 +105,10 @@ def run_latest_stream(
     use_json_rules(spark)
     store = LatestStore(spark, f"{state_dir}/latest")
     stream = (
-        spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).option("pathGlobFilter", file_glob).parquet(folder)
+        spark.readStream.schema(PAGE_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("pathGlobFilter", file_glob)
+        .parquet(folder)
     )
     query = (
         stream.writeStream.foreachBatch(lambda df, epoch: store.merge(batch_candidates(df, courts), epoch))

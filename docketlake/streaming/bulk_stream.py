@@ -21,10 +21,17 @@ FILE_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, cont
 
 
 def _files_stream(spark: SparkSession, folder: str, file_glob: str, files_per_trigger: int) -> DataFrame:
-    return spark.readStream.schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).option("pathGlobFilter", file_glob).parquet(folder)
+    return (
+        spark.readStream.schema(FILE_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("pathGlobFilter", file_glob)
+        .parquet(folder)
+    )
 
 
-def run_bulk_stream(spark: SparkSession, folder: str, file_glob: str, state_dir: str, files_per_trigger: int = 1) -> None:
+def run_bulk_stream(
+    spark: SparkSession, folder: str, file_glob: str, state_dir: str, files_per_trigger: int = 1
+) -> None:
     """Process every present file of the stream: rows to ``dataset/``, rejects to ``rejects/``."""
     use_json_rules(spark)
     rows = conform(B.bulk_cases(_files_stream(spark, folder, file_glob, files_per_trigger)).select(

@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from docketlake.streaming.api_stream import PAGE_SCHEMA
 
 
-def run_page_log(spark: SparkSession, folder: str,
-    file_glob: str, state_dir: str, files_per_trigger: int = 1) -> None:
-    stream = spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).option("pathGlobFilter", file_glob).parquet(folder)
+def run_page_log(spark: SparkSession, folder: str, file_glob: str, state_dir: str, files_per_trigger: int = 1) -> None:
+    """Append every arriving page's chain position and fetch time to the page log."""
+    stream = (
+        spark.readStream.schema(PAGE_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("pathGlobFilter", file_glob)
+        .parquet(folder)
+    )
     query = (
         stream.select("page_id", "fetch_run", "court", "page_no", "fetched_at")
         .writeStream.format("parquet")
