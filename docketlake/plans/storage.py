@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import types as T
 from docketlake.operators import quality, reports
 from docketlake.plans.ingest import fresh_database, ingest_api_pages, ingest_bulk_files
 from docketlake.operators.api_selection import listed_courts
-from docketlake.schema import PARTITION_COLUMNS, REPORT_NAMES, SQL_NAME, UNIFIED_COLUMNS
+from docketlake.schema import PARTITION_COLUMNS, REPORT_NAMES, SQL_NAME, UNIFIED_COLUMNS, UNIFIED_SCHEMA
 from docketlake.session import use_json_rules, work_dir
 from docketlake.sinks import files as S
 from docketlake.sources import api_pages as P
@@ -255,10 +256,55 @@ def upsert_rows(spark: SparkSession, updates: DataFrame, dataset: str, staging:
     )
     merged = winners.unionByName(in_touched.where(~keyed).select(*UNIFIED_COLUMNS))
     merged.write.mode("errorifexists").parquet(staging)
-    S.replace_partitions(spark.read.parquet(staging), dataset)
+    rewritten = spark.read.parquet(staging)
+    # Listed before the swap: the list is computed from the files being replaced.
+    emptied = _anti_partitions(touched, rewritten.select(*PARTITION_COLUMNS).distinct()).collect()
+    S.replace_partitions(rewritten, dataset)
+    _empty_partitions(spark, dataset, emptied)
     return parquet_scan(spark, dataset)
 
 
+def _anti_partitions(parts: DataFrame, kept: DataFrame) -> DataFrame:
+    """Partitions of ``parts`` that ``kept`` does not hold, NULL matching NULL."""
+    renamed = kept.select(*[F.col(c).alias(f"_k_{c}") for c in PARTITION_COLUMNS])
+    cond = [parts[c].eqNullSafe(renamed[f"_k_{c}"]) for c in PARTITION_COLUMNS]
+    return parts.join(renamed, cond, "left_anti")
+
+
+def _empty_partitions(spark: SparkSession, dataset: str, emptied: list) -> None:
+    """Overwrite each listed (source, year, month) partition with no rows.
+
+    A dynamic partition overwrite only replaces partitions the new rows fall
+    in, so a partition whose every row moved elsewhere is emptied here with a
+    static-partition INSERT OVERWRITE through a temporary external table over
+    the dataset (dropping that table keeps the files).  These partitions are
+    few: each held only keys that an update moved away.  A partition with a
+    NULL value cannot be named statically and is left as it is.
+    """
+    targets = [r for r in emptied if all(r[c] is not None for c in PARTITION_COLUMNS)]
+    if not targets:
+        return
+    table = f"docketlake_upsert_{uuid.uuid4().hex[:12]}"
+    view = f"{table}_empty"
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in UNIFIED_SCHEMA.fields)
+    data_columns = ", ".join(c for c in UNIFIED_COLUMNS if c not in PARTITION_COLUMNS)
+    spark.sql(
+        f"CREATE TABLE {table} ({columns}) USING parquet "
+        f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{dataset}'"
+    )
+    try:
+        spark.createDataFrame([], UNIFIED_SCHEMA).createOrReplaceTempView(view)
+        for r in targets:
+            source = r["source"].replace("'", "\\'")
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (source='{source}', year={r['year']}, month={r['month']}) "
+                f"SELECT {data_columns} FROM {view}"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.dropTempView(view)
+
+
 def upsert_case_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the API ingest's rows into a stored copy of case_metadata, one row per (source, case_id)."""
     out_dir = out_dir or work_dir(spark, "upsert")

@@ -230,3 +230,25 @@ def test_ingest_bulk_clean_rerun_replaces_partitions(spark, data_dir, scratch_di
 def test_ingest_api_one_court(spark, data_dir, scratch_dir):
     got = ingest.ingest_api(spark, data_dir, scratch_dir, court="app9")
     assert_same_rows(spark_rows(got), brute.ingest_api(data_dir, courts={"app9"}))
+
+
+def test_upsert_empties_a_partition_whose_rows_all_moved(spark, scratch_dir):
+    from docketlake.sinks import files as S
+
+    # Made-up rows: key "k1" is alone in (cap, 1850, 1) and the update moves it to (cap, 1851, 2).
+    schema = reports.stored(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).schema
+    target = [
+        ("k1", "c", "state", "1850-01", "1850-01", "old", 1, "cap", 1850, 1),
+        ("k2", "c", "state", "1851-02", "1851-02", "x", 1, "cap", 1851, 2),
+        ("k2", "c", "state", "1852-03", "1852-03", "y", 1, "cap", 1852, 3),
+        ("", "c", "state", "1850-01", "1850-01", "blank id", 1, "cap", 1853, 4),
+    ]
+    dataset = f"{scratch_dir}/dataset"
+    S.append_partitioned(spark.createDataFrame(target, schema), dataset)
+    updates = spark.createDataFrame([("k1", "c", "state", "1851-02", "1851-02", "new", 1, "cap", 1851, 2)], schema)
+    got = storage.upsert_rows(spark, updates, dataset, f"{scratch_dir}/staging")
+    rows = spark_rows(got)
+    assert sorted(r[0] for r in rows) == ["", "k1", "k2"]
+    assert [r for r in rows if r[0] == "k1"] == [("k1", "c", "state", "1851-02", "1851-02", "new", 1, "cap", 1851, 2)]
+    again = storage.upsert_rows(spark, updates, dataset, f"{scratch_dir}/staging-2")
+    assert_same_rows(spark_rows(again), rows)
