@@ -1,8 +1,9 @@
-"""Plain-SQL statements of what the reports over the stored dataset return.
+"""Plain-SQL statements of what the reports and some raw-archive checks return.
 
-Each file states one query's result over a table named ``case_metadata`` in
-portable SQL, so the DataFrame implementation can be checked against an
-independent engine.  They are test oracles, not the implementation.
+Each file states one query's result over the input tables (``case_metadata``,
+``archive_lines``, ``api_pages``) in DuckDB SQL, so the DataFrame
+implementation can be checked against an independent engine.  They are test
+oracles, not the implementation.
 """
 
 from __future__ import annotations

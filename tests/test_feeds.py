@@ -160,3 +160,16 @@ def test_ingest_api_rows(spark, data_dir, scratch_dir):
 def test_ingest_bulk_rows(spark, data_dir, scratch_dir):
     got = ingest.ingest_bulk(spark, data_dir, f"{scratch_dir}/bulk")
     assert_same_rows(spark_rows(got), [r[2:] for r in brute.normalize_bulk(data_dir)])
+
+
+@pytest.mark.parametrize(
+    "name, table", [("archive_scan", "archive_lines"), ("archive_integrity", "archive_lines"), ("api_page_gaps", "api_pages")]
+)
+def test_feed_job_matches_sql(spark, data_dir, name, table):
+    from docketlake.operators import sql as oracle
+    from helpers import duck_rows
+
+    cols, expected = duck_rows(oracle.statement(name), data_dir, tables=(table,))
+    got = getattr(feeds, name)(spark, data_dir)
+    assert got.columns == cols
+    assert_same_rows(spark_rows(got), expected)
