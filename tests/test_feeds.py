@@ -163,7 +163,13 @@ def test_ingest_bulk_rows(spark, data_dir, scratch_dir):
 
 
 @pytest.mark.parametrize(
-    "name, table", [("archive_scan", "archive_lines"), ("archive_integrity", "archive_lines"), ("api_page_gaps", "api_pages")]
+    "name, table",
+    [
+        ("archive_scan", "archive_lines"),
+        ("archive_integrity", "archive_lines"),
+        ("api_page_gaps", "api_pages"),
+        ("normalize_api", "api_pages"),
+    ],
 )
 def test_feed_job_matches_sql(spark, data_dir, name, table):
     from docketlake.operators import sql as oracle
