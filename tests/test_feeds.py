@@ -169,13 +169,15 @@ def test_ingest_bulk_rows(spark, data_dir, scratch_dir):
         ("archive_integrity", "archive_lines"),
         ("api_page_gaps", "api_pages"),
         ("normalize_api", "api_pages"),
+        ("api_record_latest", "api_pages"),
+        ("api_window_select", "api_pages"),
     ],
 )
 def test_feed_job_matches_sql(spark, data_dir, name, table):
     from docketlake.operators import sql as oracle
     from helpers import duck_rows
 
-    cols, expected = duck_rows(oracle.statement(name), data_dir, tables=(table,))
+    cols, expected = duck_rows(oracle.statement(name), data_dir, tables=(table, "feed_courts"))
     got = getattr(feeds, name)(spark, data_dir)
     assert got.columns == cols
     assert_same_rows(spark_rows(got), expected)
