@@ -252,3 +252,13 @@ def test_upsert_empties_a_partition_whose_rows_all_moved(spark, scratch_dir):
     assert [r for r in rows if r[0] == "k1"] == [("k1", "c", "state", "1851-02", "1851-02", "new", 1, "cap", 1851, 2)]
     again = storage.upsert_rows(spark, updates, dataset, f"{scratch_dir}/staging-2")
     assert_same_rows(spark_rows(again), rows)
+
+
+@pytest.mark.parametrize("name", ["stream_api_ingest", "stream_year_counts", "stream_late_pages"])
+def test_stream_result_matches_sql(spark, any_dir, scratch_dir, name):
+    from docketlake.operators import sql as oracle
+
+    cols, expected = duck_rows(oracle.statement(name), any_dir, tables=("api_pages", "feed_courts"))
+    got = getattr(streams, name)(spark, any_dir, scratch_dir)
+    assert got.columns == cols
+    assert_same_rows(spark_rows(got), expected)
