@@ -262,3 +262,13 @@ def test_stream_result_matches_sql(spark, any_dir, scratch_dir, name):
     got = getattr(streams, name)(spark, any_dir, scratch_dir)
     assert got.columns == cols
     assert_same_rows(spark_rows(got), expected)
+
+
+def test_api_ingests_match_sql(spark, data_dir, scratch_dir):
+    from docketlake.operators import sql as oracle
+
+    cols, expected = duck_rows(oracle.statement("ingest_api"), data_dir, tables=("api_pages", "feed_courts"))
+    for job, folder in ((ingest.ingest_api, "ingest"), (resume.resume_api_ingest, "resume")):
+        got = job(spark, data_dir, f"{scratch_dir}/{folder}")
+        assert got.columns == cols
+        assert_same_rows(spark_rows(got), expected)
