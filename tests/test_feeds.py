@@ -148,8 +148,12 @@ def test_raw_field_profile(spark, data_dir):
 
 
 def test_rebuild_from_archive(spark, data_dir, scratch_dir):
-    got = ingest.rebuild_from_archive(spark, data_dir, f"{scratch_dir}/rebuild")
-    assert_same_rows(spark_rows(got), brute.rebuild_from_archive(data_dir))
+    from docketlake.operators import sql as oracle
+    from helpers import duck_rows
+
+    got = spark_rows(ingest.rebuild_from_archive(spark, data_dir, f"{scratch_dir}/rebuild"))
+    assert_same_rows(got, brute.rebuild_from_archive(data_dir))
+    assert_same_rows(got, duck_rows(oracle.statement("rebuild_from_archive"), data_dir, tables=("archive_lines",))[1])
 
 
 def test_ingest_api_rows(spark, data_dir, scratch_dir):

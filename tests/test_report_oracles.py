@@ -38,4 +38,4 @@ def test_every_statement_has_a_job():
     assert set(oracle.names()) - set(JOBS) == {"csv_round_trip", "archive_scan", "archive_integrity", "api_page_gaps", "normalize_api",
                                                    "api_record_latest", "api_window_select",
                                                    "stream_api_ingest", "stream_year_counts", "stream_late_pages",
-                                                   "ingest_api"}
+                                                   "ingest_api", "rebuild_from_archive"}
