@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from docketlake.functions import json as J
 from docketlake.functions.text import loose_key
+from docketlake.schema import API_SOURCE
 
 # Largest known-court table joined by broadcast; the list of courts known to the feed is small and fixed.
 MAX_BROADCAST_COURTS = 100_000
@@ -103,3 +104,24 @@ def court_name_reconciliation(
         .alias("matched_by"),
         F.col("rows").cast("bigint").alias("rows"),
     )
+
+
+def court_level_volume(df: DataFrame, feed_courts: DataFrame, min_year: int = 1800) -> DataFrame:
+    """API rows per court level (supreme, appellate, district, ...) and year, with the courts active.
+
+    Courts not in the feed's list get level 'unknown'.  The court list is a
+    small dimension: it is broadcast only after checking its size, and joined
+    by shuffle otherwise.
+    """
+    levels = feed_courts.select(F.col("court_slug").alias("court"), "court_level").dropDuplicates(["court"])
+    if levels.limit(MAX_BROADCAST_COURTS + 1).count() <= MAX_BROADCAST_COURTS:
+        levels = F.broadcast(levels)
+    rows = df.where(
+        (F.col("source") == API_SOURCE) & F.col("year").isNotNull() & (F.col("year") > F.lit(min_year))
+    ).select("court", "year")
+    return (
+        rows.join(levels, "court", "left")
+        .groupBy(F.coalesce("court_level", F.lit("unknown")).alias("court_level"), "year")
+        .agg(F.count(F.lit(1)).alias("case_count"), F.countDistinct("court").alias("courts"))
+        .orderBy("court_level", "year")
+    )

@@ -171,3 +171,8 @@ def court_name_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     use_json_rules(spark)
     names = courts.bulk_court_names(bulk_cases(read_feed(spark, data_dir, "bulk_files")))
     return courts.court_name_reconciliation(stored(spark, data_dir), read_table(spark, data_dir, "feed_courts"), names)
+
+
+def court_level_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API case volume per court level of the feed's court list, per year after 1800."""
+    return courts.court_level_volume(stored(spark, data_dir), read_table(spark, data_dir, "feed_courts"))

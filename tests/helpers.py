@@ -7,7 +7,7 @@ import math
 import duckdb
 
 
-def duck_rows(sql: str, data_dir: str, tables=("case_metadata",)) -> tuple[list[str], list[tuple]]:
+def duck_rows(sql: str, data_dir: str, tables=("case_metadata", "feed_courts")) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")

@@ -14,6 +14,7 @@ from helpers import assert_same_rows, duck_rows, spark_rows
 ORDERED = {
     "by_court", "by_jurisdiction", "by_source", "by_year", "peak_years", "year_range", "top_courts",
     "coverage_comparison", "by_decade", "by_year_month", "completeness", "completeness_by_source", "preview",
+    "court_level_volume",
 }
 
 JOBS = {name: getattr(reports, name) for name in oracle.names() if hasattr(reports, name)}
