@@ -185,3 +185,15 @@ def test_feed_job_matches_sql(spark, data_dir, name, table):
     got = getattr(feeds, name)(spark, data_dir)
     assert got.columns == cols
     assert_same_rows(spark_rows(got), expected)
+
+
+def test_feed_decade_volume(spark, data_dir):
+    rows = [r[2:] for r in brute.normalize_api(data_dir)] + [r[2:] for r in brute.normalize_bulk(data_dir)]
+    counts = {}
+    for r in rows:
+        year, source = r[8], r[7]
+        if year is not None and year > 1800:
+            key = (year // 10 * 10, source)
+            counts[key] = counts.get(key, 0) + 1
+    want = sorted((d, s, n) for (d, s), n in counts.items())
+    assert_same_rows(spark_rows(feeds.feed_decade_volume(spark, data_dir)), want, ordered=True)
