@@ -100,10 +100,16 @@ def run_latest_stream(
     state_dir: str,
     courts: list[str] | None = None,
     files_per_trigger: int = 1,
+    buckets: int = 64,
 ) -> LatestStore:
-    """Run the page stream until all present files are processed; the store keeps its state."""
+    """Run the page stream until all present files are processed; the store keeps its state.
+
+    ``buckets`` sets how finely the store is split: a micro-batch rewrites only
+    the buckets its keys fall in, so more buckets mean less rewriting per
+    batch for a large store (keep it fixed for the life of a store).
+    """
     use_json_rules(spark)
-    store = LatestStore(spark, f"{state_dir}/latest")
+    store = LatestStore(spark, f"{state_dir}/latest", buckets)
     stream = (
         spark.readStream.schema(PAGE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
