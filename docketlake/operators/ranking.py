@@ -1,0 +1,38 @@
+"""Numbering the rows of each group when one group may hold much of the table.
+
+A window over the group would put a hot group into one task.  Here each group
+is cut into slices by a hash of the row's key; rows are numbered inside their
+slice, and the slices' counts, a small table, give each slice's first number.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+SLICES = 1024
+
+
+def number_within(df: DataFrame, group: list[str], key: list[str], name: str, slices: int = SLICES) -> DataFrame:
+    """Add ``name``: the row's number, from 0, among the rows with equal ``group`` columns.
+
+    Rows are numbered in the order of a hash of ``key``, a shuffled but
+    repeatable order, ties by ``key`` itself.  Null groups are groups too.
+    ``df`` is read twice, so an expensive one should be written first.
+    """
+    digest = F.xxhash64(*key)
+    cut = df.withColumn("_slice", F.pmod(F.shiftright(digest, 40), F.lit(slices)))
+    parts = [*group, "_slice"]
+    counts = cut.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        *(F.col(c).alias(f"_g{i}") for i, c in enumerate(parts)),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(parts)]
+    inside = Window.partitionBy(*parts).orderBy(digest, *key)
+    return (
+        cut.join(starts, same)
+        .withColumn(name, F.col("_start") + F.row_number().over(inside) - 1)
+        .select(*df.columns, name)
+    )
