@@ -20,19 +20,20 @@ def number_within(df: DataFrame, group: list[str], key: list[str], name: str, sl
     repeatable order, ties by ``key`` itself.  Null groups are groups too.
     ``df`` is read twice, so an expensive one should be written first.
     """
-    digest = F.xxhash64(*key)
-    cut = df.withColumn("_slice", F.pmod(F.shiftright(digest, 40), F.lit(slices)))
-    parts = [*group, "_slice"]
-    counts = cut.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    keys, groups = [f"key{i}" for i in range(len(key))], [f"group{i}" for i in range(len(group))]
+    cut = df.select(
+        F.struct(*df.columns).alias("row"),
+        *(F.col(c).alias(k) for c, k in zip(key, keys, strict=True)),
+        *(F.col(c).alias(g) for c, g in zip(group, groups, strict=True)),
+        F.xxhash64(*key).alias("digest"),
+    ).withColumn("slice", F.pmod(F.shiftright("digest", 40), F.lit(slices)))
+    counts = cut.groupBy(*groups, "slice").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy(*groups).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(
-        *(F.col(c).alias(f"_g{i}") for i, c in enumerate(parts)),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
-    )
-    same = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(parts)]
-    inside = Window.partitionBy(*parts).orderBy(digest, *key)
-    return (
-        cut.join(starts, same)
-        .withColumn(name, F.col("_start") + F.row_number().over(inside) - 1)
-        .select(*df.columns, name)
+        *(F.col(g).alias(f"of_{g}") for g in groups),
+        F.col("slice").alias("of_slice"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"),
     )
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in (*groups, "slice")]
+    inside = Window.partitionBy(*groups, "slice").orderBy("digest", *keys)
+    return cut.join(starts, same).select("row.*", (F.col("first") + F.row_number().over(inside) - 1).alias(name))
