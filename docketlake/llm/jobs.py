@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlake.llm import language_id, line_dedup, mixing, packing, simhash
+from docketlake.llm import language_id, line_dedup, mixing, packing, simhash, vector_dedup, vector_search
 from docketlake.session import work_dir
 from docketlake.sources.tables import read_table
 
@@ -65,3 +65,16 @@ def packed(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = Non
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packed(spark, read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others, components in whole 256ths."""
+    vectors = read_table(spark, data_dir, "embeddings").where(vector_search.usable("embedding"))
+    whole = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("parts"))
+    found = vector_search.top_k(whole, whole.where(F.col("vec_id") % 50 == 0), "vec_id", "parts", 5)
+    return found.withColumnRenamed("near_id", "vec_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vector_dedup.near_duplicates(spark, read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
