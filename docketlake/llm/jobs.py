@@ -7,12 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlake.llm import language_id, line_dedup, mixing, packing, simhash, vector_dedup, vector_search
+from docketlake.llm import language_id, line_dedup, mixing, ngram_model, packing, quality, simhash, vector_dedup, vector_search
 from docketlake.session import work_dir
 from docketlake.sources.tables import read_table
 
-#: Documents of one fold in five are held out from learning languages.
-LANGUAGE_FOLDS = 5
+#: Documents of one fold are held out from learning languages, and of one from the language model.
+LANGUAGE_FOLDS, MODEL_FOLDS = 5, 7
 SEQUENCE_TOKENS, END_TOKEN = 1024, 2
 
 
@@ -78,3 +78,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return vector_dedup.near_duplicates(spark, read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn by how much they read like those labelled good; as large a share as these are of the labelled."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0] or 0.0
+    good = docs.join(labels.where(F.col("quality") == 1), "doc_id", "left_semi")
+    return quality.resample(spark, docs, good, "doc_id", "text", share)
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of all documents; those of one fold in seven are held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _fold("doc_id", MODEL_FOLDS) == 2
+    return ngram_model.score(spark, docs, docs.where(~held_out), "doc_id", "text").withColumn("held_out", held_out)

@@ -13,3 +13,60 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not len(column) or ends[-1] == ends[0]:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
     return np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]], ends - ends[0]
+
+
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Well-spread 64-bit hashes of 64-bit numbers."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _letters() -> np.ndarray:
+    """A random 64-bit number for each byte, capitals A-Z the same as small letters."""
+    byte = np.arange(256, dtype=np.uint64)
+    byte[65:91] += 32
+    return mixed((byte + np.uint64(1)) * _STEP)
+
+
+_LETTER = _letters()
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of the texts, in order, and where each text's words start, with the total at the end.
+
+    Words are runs without ASCII white space, A-Z as small letters.  A word's
+    hash is a polynomial of its bytes, so all of them come from one running sum.
+    """
+    n = len(data)
+    word = np.zeros(n + 2, bool)
+    word[1:-1] = ~_SPACE[data]
+    edge = np.zeros(n + 1, bool)
+    edge[starts] = True
+    first = np.flatnonzero(word[1:] & (~word[:-1] | edge))
+    last = np.flatnonzero(word[:-1] & (~word[1:] | edge))
+    base = int(_STEP)
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(_LETTER[data] * _powers(base, n), out=total[1:])
+    back = _powers(pow(base, -1, 1 << 64), n + 1)
+    return mixed((total[last] - total[first]) * back[first]), np.searchsorted(first, starts)
+
+
+def slices(starts: np.ndarray, most: int = 1 << 21):
+    """Ranges of texts with about ``most`` bytes together; a longer text is a range of its own."""
+    low = 0
+    while low < len(starts) - 1:
+        high = max(int(np.searchsorted(starts, starts[low] + most, "right")) - 1, low + 1)
+        yield low, high
+        low = high
