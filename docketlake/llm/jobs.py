@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlake.llm import language_id, line_dedup, mixing, ngram_model, packing, quality, simhash, vector_dedup, vector_search
+from docketlake.llm import language_id, line_dedup, main_text, mixing, ngram_model, packing, quality, simhash, vector_dedup, vector_search
 from docketlake.session import work_dir
 from docketlake.sources.tables import read_table
 
@@ -93,3 +93,11 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = _fold("doc_id", MODEL_FOLDS) == 2
     return ngram_model.score(spark, docs, docs.where(~held_out), "doc_id", "text").withColumn("held_out", held_out)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    pages = read_table(spark, data_dir, "pages")
+    trees = main_text.train(pages, "html", "page_id")
+    texts = pages.select("page_id", "url", main_text.main_text(spark, trees, "html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
