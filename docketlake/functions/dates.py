@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # no second part), each an integer with optional surrounding white space" as one
 # pattern: group 1 is the year part, group 2 the month part, and anything after a
 # second '-' is ignored.  A part cannot carry a '-' sign, since '-' splits.
-_YEAR_MONTH = r"(?sU)^\s*(\+?[0-9]+)\s*(?:-\s*(\+?[0-9]+)\s*(?:-.*)?)?$"
+_YEAR_MONTH = r"(?sU)^\s*(\+?[0-9]+)\s*(?:-\s*(\+?[0-9]+)\s*(?:-.*)?)?\z"
 
 
 def strip(text: Column) -> Column:
@@ -49,7 +49,7 @@ def year_month(text: Column, unparsed: int | None = None) -> tuple[Column, Colum
 def calendar_date(text: Column) -> Column:
     """A DATE for text written exactly YYYY-MM-DD that names a real day, else NULL."""
     return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (F.substring(text, 1, 4) != "0000"),
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & (F.substring(text, 1, 4) != "0000"),
         F.try_to_date(text, "yyyy-MM-dd"),
     )
 
@@ -59,8 +59,8 @@ def date_form(text: Column) -> Column:
     return (
         F.when(text.isNull(), F.lit("null"))
         .when(text == "", F.lit("empty"))
-        .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit("full"))
-        .when(text.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.lit("year_month"))
-        .when(text.rlike(r"^[0-9]{4}$"), F.lit("year"))
+        .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.lit("full"))
+        .when(text.rlike(r"^[0-9]{4}-[0-9]{2}\z"), F.lit("year_month"))
+        .when(text.rlike(r"^[0-9]{4}\z"), F.lit("year"))
         .otherwise(F.lit("other"))
     )

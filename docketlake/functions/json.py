@@ -13,9 +13,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Second element of the array that a text is parsed in.
+_LAST = "end of text"
+
+
 def parse(text: Column) -> Column:
-    """Parse JSON text; NULL when it does not parse."""
-    return F.try_parse_json(text)
+    """Parse JSON text; NULL when it does not parse, or when more text follows the value.
+
+    The parser stops after the first value, so the text is read as the first
+    of two array elements: anything after it breaks or lengthens the array.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_LAST}"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == _LAST) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _path(key: str) -> str:

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from docketlake.functions import json as J
 from docketlake.schema import MAX_PAGES, PAGE_SIZE, WINDOW_END, WINDOW_START
 
-# Largest court list collected to the driver for an IN filter; a longer list is joined instead.
-MAX_INLINE_COURTS = 10_000
-
 
 def listed_courts(feed_courts: DataFrame) -> DataFrame:
     """Slugs of the courts in the default ingest list."""
@@ -23,15 +20,7 @@ def listed_courts(feed_courts: DataFrame) -> DataFrame:
 
 
 def keep_courts(records: DataFrame, courts: DataFrame) -> DataFrame:
-    """Records whose court is one of ``courts``.
-
-    The court list is a dimension table; when it has at most
-    ``MAX_INLINE_COURTS`` rows it becomes an IN filter (pushed to the scan),
-    otherwise a semi join.
-    """
-    few = courts.limit(MAX_INLINE_COURTS + 1).collect()
-    if len(few) <= MAX_INLINE_COURTS:
-        return records.where(F.col("court").isin([r["court"] for r in few]))
+    """Records whose court is one of ``courts``."""
     return records.join(courts, "court", "left_semi")
 
 
@@ -58,6 +47,9 @@ def rank_by_id(records: DataFrame, cap: int, salt_buckets: int = 16) -> DataFram
     salt) and only those candidates are ranked per court: no task ever sorts
     more than ``salt_buckets * cap`` rows of one court.
     """
+    spark, limit = records.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(spark.conf.get(limit)) < cap:
+        spark.conf.set(limit, cap)  # up to here Spark cuts each group before it shuffles
     order = [F.col("id").asc_nulls_last(), F.col("page_id"), F.col("position")]
     salted = records.withColumn("_salt", F.pmod(F.xxhash64("page_id", "position"), F.lit(salt_buckets)))
     first = salted.withColumn(
@@ -85,17 +77,24 @@ def api_window_select(
     )
 
 
-def latest_copies(records: DataFrame) -> DataFrame:
+def latest_copies(records: DataFrame, keep_unkeyed: bool = False) -> DataFrame:
     """One record per (court, integer id): the copy from the latest fetch, then the largest page_id.
 
+    Records without an integer id are left out, or with ``keep_unkeyed`` all kept.
+
     A plain aggregate with ``max_by`` on (fetched_at, page_id, position), so a
     record fetched many times is combined map-side before the shuffle.
     Adds ``copies`` (records with that court and id).
     """
-    keyed = records.withColumn("id", J.integer_id(F.col("rec"))).where(F.col("id").isNotNull())
+    keyed = records.withColumn("id", J.integer_id(F.col("rec")))
     payload = [c for c in keyed.columns if c not in ("court", "id")]
     order = F.struct("fetched_at", "page_id", "position")
-    latest = keyed.groupBy("court", "id").agg(
+    group = ["court", "id"]
+    if keep_unkeyed:
+        group.append(F.when(F.col("id").isNull(), F.struct("page_id", "position")).alias("_own"))
+    else:
+        keyed = keyed.where(F.col("id").isNotNull())
+    latest = keyed.groupBy(*group).agg(
         F.max_by(F.struct(*payload), order).alias("_latest"), F.count(F.lit(1)).alias("copies")
     )
     return latest.select("court", "id", "copies", "_latest.*")

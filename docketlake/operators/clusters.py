@@ -2,13 +2,8 @@
 
 Two cases are linked when their ids are equal, or when their loose name keys
 and decision dates are equal.  Clusters are the connected components of those
-links.  Rather than emitting the pairs inside each group, every case is joined
-to its link groups (its id group and its name-and-date group), making a
-bipartite graph of cases and groups, and labels are propagated across it:
-each group takes the smallest label of its cases, each case the smallest label
-of its groups, until nothing changes.  Every round is two grouped aggregates
-and one join, and its result is checkpointed to the shared folder so the
-lineage stays short however many rounds it takes.
+links.  Rather than emitting the pairs inside each group, every case is linked
+to the first case of its id group and of its name-and-date group.
 """
 
 from __future__ import annotations
@@ -18,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docketlake.functions import json as J
 from docketlake.functions.text import loose_key
+from docketlake.operators.components import connected_components
 from docketlake.session import shared_dir
 
 
@@ -28,59 +24,27 @@ def link_keys(cases: DataFrame) -> DataFrame:
     name = J.given_text(rec, "name")
     date = J.text(J.field(rec, "decision_date"))
     name_key = loose_key(name)
-    by_id = cases.select(
-        "path", "position", F.when(case_id.isNotNull() & (case_id != ""), F.concat(F.lit("id:"), case_id)).alias("key")
+    known_id = case_id.isNotNull() & (case_id != "")
+    known_name = name_key.isNotNull() & (name_key != "") & date.isNotNull() & (date != "")
+    keys = F.array(
+        F.when(known_id, F.concat(F.lit("id:"), case_id)),
+        F.when(known_name, F.concat(F.lit("nd:"), F.to_json(F.array(name_key, date)))),
     )
-    by_name = cases.select(
-        "path",
-        "position",
-        F.when(
-            name_key.isNotNull() & (name_key != "") & date.isNotNull() & (date != ""),
-            F.to_json(F.array(name_key, date)),
-        ).alias("key"),
-    ).withColumn("key", F.concat(F.lit("nd:"), F.col("key")))
-    keys = by_id.unionByName(by_name).where(F.col("key").isNotNull())
-    # Only groups with at least two cases link anything.
-    sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("key")
-    return keys.join(sizes, "key", "left_semi")
-
-
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Component label (smallest node) of each node of a bipartite node-group graph.
-
-    ``edges`` has columns node (an orderable struct) and key (the group).
-    Returns node, label.
-    """
-    shared_dir(spark)
-    edges = edges.select("node", "key").distinct().checkpoint()
-    labels = edges.groupBy("node").agg(F.min("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        group_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("glabel"))
-        new_labels = (
-            edges.join(group_label, "key")
-            .groupBy("node")
-            .agg(F.min("glabel").alias("label"))
-            .checkpoint()
-        )
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        )
-        labels = new_labels
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"label propagation did not converge in {max_rounds} rounds")
+    return cases.select("path", "position", F.explode(F.array_compact(keys)).alias("key"))
 
 
 def duplicate_case_clusters(spark: SparkSession, cases: DataFrame) -> DataFrame:
     """Cases in clusters of two or more, with the cluster's smallest (path, position) and its size."""
-    keys = link_keys(cases)
-    edges = keys.select(F.struct("path", "position").alias("node"), "key")
-    labels = connected_components(spark, edges)
-    sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")).where(F.col("cluster_size") > 1)
-    return labels.join(sized, "label").select(
+    shared_dir(spark)
+    keys = link_keys(cases).select(F.struct("path", "position").alias("a"), "key").checkpoint()
+    first = keys.groupBy("key").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "b")
+    moved = connected_components(spark, keys.join(first, "key").select("a", "b"))
+    labels = moved.unionByName(moved.select(F.col("component").alias("node"), "component").distinct())
+    sized = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sized, "component").select(
         F.col("node.path").alias("path"),
         F.col("node.position").alias("position"),
-        F.col("label.path").alias("cluster_path"),
-        F.col("label.position").alias("cluster_position"),
+        F.col("component.path").alias("cluster_path"),
+        F.col("component.position").alias("cluster_position"),
         "cluster_size",
     )

@@ -24,8 +24,6 @@ from docketlake.functions import json as J
 from docketlake.functions.text import loose_key
 from docketlake.schema import API_SOURCE
 
-# Largest known-court table joined by broadcast; the list of courts known to the feed is small and fixed.
-MAX_BROADCAST_COURTS = 100_000
 
 
 def bulk_court_names(cases: DataFrame) -> DataFrame:
@@ -82,8 +80,6 @@ def court_name_reconciliation(
         .withColumn("loose", loose_key(F.col("court")))
     )
     known = _known(feed_courts, bulk_names)
-    if known.limit(MAX_BROADCAST_COURTS + 1).count() <= MAX_BROADCAST_COURTS:
-        known = F.broadcast(known)
     spelled = values.groupBy("loose", "court").agg(F.sum("rows").alias("_n"))
     w = Window.partitionBy("loose").orderBy(F.desc("_n"), F.asc("court"))
     common = spelled.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
@@ -109,13 +105,9 @@ def court_name_reconciliation(
 def court_level_volume(df: DataFrame, feed_courts: DataFrame, min_year: int = 1800) -> DataFrame:
     """API rows per court level (supreme, appellate, district, ...) and year, with the courts active.
 
-    Courts not in the feed's list get level 'unknown'.  The court list is a
-    small dimension: it is broadcast only after checking its size, and joined
-    by shuffle otherwise.
+    Courts not in the feed's list get level 'unknown'.
     """
     levels = feed_courts.select(F.col("court_slug").alias("court"), "court_level").dropDuplicates(["court"])
-    if levels.limit(MAX_BROADCAST_COURTS + 1).count() <= MAX_BROADCAST_COURTS:
-        levels = F.broadcast(levels)
     rows = df.where(
         (F.col("source") == API_SOURCE) & F.col("year").isNotNull() & (F.col("year") > F.lit(min_year))
     ).select("court", "year")

@@ -83,7 +83,8 @@ def court_kind(rec: Column) -> Column:
 
 def opinions_length(rec: Column) -> Column:
     """Length of the top-level opinions array; NULL when absent, null or not an array."""
-    return F.size(J.as_array(J.field(rec, "opinions"))).cast("int")
+    opinions = J.as_array(J.field(rec, "opinions"))
+    return F.when(opinions.isNotNull(), F.size(opinions)).cast("int")
 
 
 def document_count(rec: Column) -> Column:

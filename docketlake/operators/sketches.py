@@ -5,17 +5,12 @@ DataSketches) and quantiles use Greenwald-Khanna summaries
 (``percentile_approx``); both are mergeable partial aggregates, so the
 shuffle carries one small binary sketch per group and partition.
 
-Heavy courts use the Misra-Gries summary (Misra and Gries, 1982): each Arrow
-batch is reduced to at most ``k`` counters, which underestimate each court's
-rows by at most n/(k+1) for a batch of n rows, and summed counters from all
-batches underestimate by at most N/(k+1) in total.
+Heavy courts come from the frequent-items sketch (``approx_top_k``), which
+holds a fixed number of counters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,51 +68,20 @@ def approx_name_length_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-_SUMMARY_SCHEMA = "court string, jurisdiction string, counter bigint, rows bigint"
-
-
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[tuple, int] = {}
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            keyed = batch[batch["court"].notna() & (batch["court"] != "")]
-            counts = keyed.groupby(["court", "jurisdiction"], dropna=False, sort=False).size()
-            for key, n in counts.items():
-                counters[key] = counters.get(key, 0) + int(n)
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest counter from all and drop the non-positive.
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: n - cut for key, n in counters.items() if n > cut}
-        out = pd.DataFrame(
-            [(c, j, n, 0) for (c, j), n in counters.items()] + [(None, None, 0, rows)],
-            columns=["court", "jurisdiction", "counter", "rows"],
-        )
-        yield out
-
-    return summarize
-
-
-def approx_heavy_courts(df: DataFrame, share: float = 0.05, slack: float = 0.01, k: int = 199) -> DataFrame:
+def approx_heavy_courts(df: DataFrame, share: float = 0.05, slack: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Named (court, jurisdiction) groups holding at least ``share`` of all rows, with estimated counts.
 
-    One pass: each partition reduces its rows to at most k Misra-Gries
-    counters plus its row count, and the counters are summed per group.  With
-    k = 199 a summed counter is at most N/200 below the true count, so
-    reporting groups whose counter reaches (share - 1/(k+1)) * N finds every
-    group at ``share`` and none below ``share - slack``.
+    One pass with the built-in frequent-items sketch.  With ``tracked``
+    counters its estimates are off by far less than ``slack`` of all rows, so a
+    limit half the slack below ``share`` finds every group at ``share`` and none
+    below ``share - slack``.
     """
-    if 1.0 / (k + 1) > slack:
-        raise ValueError("k too small for the allowed error")
-    summaries = df.select("court", "jurisdiction").mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
-    total = summaries.select(F.sum("rows")).scalar()
-    err = 1.0 / (k + 1)
-    candidates = (
-        summaries.where(F.col("court").isNotNull())
-        .groupBy("court", "jurisdiction")
-        .agg(F.sum("counter").alias("counter"))
-    )
-    return candidates.where(F.col("counter") >= F.lit(share - err) * total).select(
-        "court", "jurisdiction", (F.col("counter") + F.lit(err / 2) * total).cast("double").alias("est_count")
+    named = df.select(F.when(F.col("court") != "", F.to_json(F.array("court", "jurisdiction"))).alias("pair"))
+    most = int(1 / (share - slack)) + 1
+    found = named.agg(F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(pair, {most}, {tracked})").alias("top"))
+    pair = F.from_json("top.item", "array<string>")
+    return (
+        found.select("rows", F.explode("top").alias("top"))
+        .where(F.col("top.item").isNotNull() & (F.col("top.count") >= (share - slack / 2) * F.col("rows")))
+        .select(pair[0].alias("court"), pair[1].alias("jurisdiction"), F.col("top.count").cast("double").alias("est_count"))
     )

@@ -1,9 +1,11 @@
 """Ingest jobs: raw feeds in, unified rows stored in every sink, quality reported.
 
 An ingest first computes its kept records once and writes them to a staging
-table in its run folder (the tagged raw record beside its unified row).  All
-sinks and reports then read that table: the raw parse never runs twice, and a
-lost executor costs a re-read of the staging files, not the whole lineage.
+table in a folder of the run (the tagged raw record beside its unified row).
+All sinks and reports then read that table, and a lost executor costs a re-read
+of the staging files, not the whole lineage.  Validation, null rates, summary
+and what gave no rows are written beside it.  Every run has folders of its own,
+so ingests can be repeated into one dataset and one SQL table.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from docketlake.schema import (
     WINDOW_END,
     WINDOW_START,
 )
-from docketlake.session import use_json_rules, work_dir
+from docketlake.session import run_stamp, use_json_rules, work_dir
 from docketlake.sinks import files as S
 from docketlake.sources import api_pages as P
 from docketlake.sources import bulk_archive as B
@@ -57,18 +59,19 @@ class IngestResult:
 
 
 def fresh_database(spark: SparkSession, folder: str) -> str:
-    """A new catalog database stored under ``folder``, for one run's SQL table."""
-    name = f"docketlake_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{folder.rstrip('/')}/warehouse/{name}.db'")
+    """The catalog database stored under ``folder``, made by the first run that writes there."""
+    name = f"docketlake_{uuid.uuid5(uuid.NAMESPACE_URL, folder.rstrip('/')).hex[:16]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{folder.rstrip('/')}/warehouse/{name}.db'")
     return name
 
 
+def _run_name(moment: _dt.datetime) -> str:
+    return f"{run_stamp(moment)}-{uuid.uuid4().hex[:8]}"
+
+
 def latest_or_unkeyed(records: DataFrame) -> DataFrame:
     """Records collapsed to the latest copy per (court, integer id); records without one kept as they are."""
-    keyed = records.withColumn("id", J.integer_id(F.col("rec")))
-    latest = A.latest_copies(records).drop("copies")
-    unkeyed = keyed.where(F.col("id").isNull())
-    return latest.unionByName(unkeyed.select(*latest.columns))
+    return A.latest_copies(records, keep_unkeyed=True).drop("copies")
 
 
 def select_api_records(
@@ -142,8 +145,11 @@ def _store(
         return rows, archive.result(), csv.result(), qualified
 
 
-def _measure(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return Q.validate_schema(spark, rows), Q.null_rates(rows), Q.basic_summary(rows)
+def _measure(spark: SparkSession, rows: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Validation, null rates and summary of the rows, each written as a small table in ``folder``."""
+    found = {"validation": Q.validate_schema(spark, rows), "null_rates": Q.null_rates(rows), "summary": Q.basic_summary(rows)}
+    with ThreadPoolExecutor(max_workers=len(found)) as pool:
+        return tuple(pool.map(lambda x: _stage(spark, x[1].coalesce(1), f"{folder}/{x[0]}"), found.items()))
 
 
 def ingest_api_pages(
@@ -166,6 +172,7 @@ def ingest_api_pages(
     use_json_rules(spark)
     moment = ingested_at or _dt.datetime.now()
     dataset = dataset or f"{out_dir}/dataset"
+    run = _run_name(moment)
     chosen = select_api_records(P.page_records(pages), courts, **selection)
     staged = _stage(
         spark,
@@ -173,13 +180,15 @@ def ingest_api_pages(
             *N.api_columns(F.col("rec"), F.col("court")),
             N.api_tagged_json(F.col("rec"), F.col("court"), moment).alias("record"),
         ),
-        f"{out_dir}/staging/api",
+        f"{out_dir}/staging/api-{run}",
     )
     rows, archive, csv, qualified = _store(
         spark, staged, out_dir, dataset, API_ARCHIVE_LABEL, moment, database, table, mode
     )
-    validation, rates, summary = _measure(spark, rows)
-    return IngestResult(rows, dataset, archive, csv, qualified, validation, rates, summary, empty_pages(pages))
+    reports = f"{out_dir}/reports/api-{run}"
+    validation, rates, summary = _measure(spark, rows, reports)
+    without_records = _stage(spark, empty_pages(pages), f"{reports}/pages_without_records")
+    return IngestResult(rows, dataset, archive, csv, qualified, validation, rates, summary, without_records)
 
 
 def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -207,23 +216,25 @@ def ingest_bulk_files(
     use_json_rules(spark)
     moment = ingested_at or _dt.datetime.now()
     dataset = dataset or f"{out_dir}/dataset"
-    cases = B.bulk_cases(files)
-    with ThreadPoolExecutor(max_workers=1) as quarantine:
-        # Rejects do not feed the sinks, so they are written while the cases are staged and stored.
-        rejected = quarantine.submit(_stage, spark, B.bulk_skip_malformed(files), f"{out_dir}/rejects/bulk")
-        staged = _stage(
-            spark,
-            cases.select(
-                *N.bulk_columns(F.col("rec"), pad_partial_dates),
-                N.bulk_tagged_json(F.col("rec"), moment, state).alias("record"),
-            ),
-            f"{out_dir}/staging/bulk",
-        )
-        rows, archive, csv, qualified = _store(
-            spark, staged, out_dir, dataset, BULK_ARCHIVE_LABEL, moment, database, table, mode
-        )
-        rejects = rejected.result()
-    validation, rates, summary = _measure(spark, rows)
+    run = _run_name(moment)
+    outcomes = _stage(
+        spark,
+        B.bulk_outcomes(files).select(
+            "path",
+            "position",
+            "reason",
+            *N.bulk_columns(F.col("rec"), pad_partial_dates),
+            N.bulk_tagged_json(F.col("rec"), moment, state).alias("record"),
+        ),
+        f"{out_dir}/staging/bulk-{run}",
+    )
+    rejected = outcomes.where(F.col("reason").isNotNull()).select("path", "position", "reason")
+    staged = outcomes.where(F.col("reason").isNull()).select(*UNIFIED_COLUMNS, "record")
+    rejects = _stage(spark, rejected, f"{out_dir}/rejects/bulk-{run}")
+    rows, archive, csv, qualified = _store(
+        spark, staged, out_dir, dataset, BULK_ARCHIVE_LABEL, moment, database, table, mode
+    )
+    validation, rates, summary = _measure(spark, rows, f"{out_dir}/reports/bulk-{run}")
     return IngestResult(rows, dataset, archive, csv, qualified, validation, rates, summary, rejects)
 
 
@@ -257,10 +268,11 @@ def rebuild_from_archive_lines(spark: SparkSession, lines: DataFrame, out_dir: s
     use_json_rules(spark)
     rows, quarantined = rebuild_rows(lines)
     dataset = f"{out_dir}/dataset"
-    rejects = _stage(spark, quarantined, f"{out_dir}/rejects/archive")
+    run = _run_name(_dt.datetime.now())
+    rejects = _stage(spark, quarantined, f"{out_dir}/rejects/archive-{run}")
     S.append_partitioned(rows, dataset)
     stored = S.read_dataset(spark, dataset)
-    validation, rates, summary = _measure(spark, stored)
+    validation, rates, summary = _measure(spark, stored, f"{out_dir}/reports/archive-{run}")
     return IngestResult(stored, dataset, None, None, None, validation, rates, summary, rejects)
 
 

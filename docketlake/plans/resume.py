@@ -47,15 +47,12 @@ def _pending(spark: SparkSession, inputs: DataFrame, state_dir: str, key: str) -
     return inputs if done is None else inputs.join(done.select(key), key, "left_anti")
 
 
-def _batches(spark: SparkSession, pending: DataFrame, key: str, batch_size: int) -> list[DataFrame]:
-    """Split pending inputs into hash buckets of about ``batch_size`` inputs each; empty buckets are skipped."""
-    n = pending.count()
-    if n == 0:
-        return []
-    buckets = max(1, -(-n // batch_size))
-    tagged = pending.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    filled = sorted(r["_bucket"] for r in tagged.groupBy("_bucket").count().collect())
-    return [tagged.where(F.col("_bucket") == b).drop("_bucket") for b in filled]
+def _ranges(pending: DataFrame, key: str, batch_size: int) -> list[tuple]:
+    """First and last key of each batch of about ``batch_size`` pending inputs; only keys are read."""
+    keys = pending.select(key)
+    n = keys.count()
+    parts = keys.repartitionByRange(max(1, -(-n // batch_size)), key).groupBy(F.spark_partition_id().alias("part"))
+    return sorted((r["first"], r["last"]) for r in parts.agg(F.min(key).alias("first"), F.max(key).alias("last")).collect())
 
 
 def _run_batches(
@@ -67,10 +64,14 @@ def _run_batches(
     stage,
     max_batches: int | None,
 ) -> bool:
-    """Process pending inputs batch by batch; returns True when nothing is left pending."""
-    pending = _pending(spark, inputs, state_dir, key)
+    """Process pending inputs batch by batch; returns True when nothing is left pending.
+
+    A batch is a range of keys, which the Parquet reader can skip by, so
+    inputs outside it are not read.
+    """
     done_now = 0
-    for batch in _batches(spark, pending, key, batch_size):
+    for first, last in _ranges(_pending(spark, inputs, state_dir, key), key, batch_size):
+        batch = _pending(spark, inputs.where(F.col(key).between(first, last)), state_dir, key)
         if max_batches is not None and done_now >= max_batches:
             return False
         batch_id = f"{_dt.datetime.now().strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
@@ -148,9 +149,8 @@ def resume_bulk_files(
     use_json_rules(spark)
 
     def stage(batch: DataFrame) -> DataFrame:
-        rows = B.bulk_cases(batch).select(F.lit("row").alias("kind"), *N.bulk_columns(F.col("rec")))
-        rejects = B.bulk_skip_malformed(batch).withColumn("kind", F.lit("reject"))
-        return rows.unionByName(rejects, allowMissingColumns=True)
+        kind = F.when(F.col("reason").isNull(), "row").otherwise("reject").alias("kind")
+        return B.bulk_outcomes(batch).select(kind, "path", "position", "reason", *N.bulk_columns(F.col("rec")))
 
     finished = _run_batches(spark, files, "path", state_dir, batch_files, stage, max_batches)
     if not finished:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +107,8 @@ _STATUS_SCHEMA = T.StructType(
         T.StructField("report", T.StringType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("status", T.StringType()),
+        T.StructField("header", T.ArrayType(T.StringType())),
+        T.StructField("error", T.StringType()),
     ]
 )
 
@@ -116,17 +117,19 @@ def export_reports(spark: SparkSession, df: DataFrame, out_dir: str, parallel: i
     """Compute and export each report to ``<out_dir>/<name>``; one failure does not stop the others.
 
     Reports are independent small aggregates, so up to ``parallel`` of them
-    run as concurrent Spark jobs.  Returns (report, row_count, status) with
-    the row count read back from the written CSV.
+    run as concurrent Spark jobs.  Returns (report, row_count, status, header,
+    error) with the row count and header read back from the written CSV, or
+    the status ``failed`` and why.
     """
 
     def export(name: str, frame: DataFrame) -> tuple:
         path = f"{out_dir.rstrip('/')}/{name}"
         try:
             S.export_report(frame, path)
-            return name, S.read_report(spark, path).count(), "ok"
-        except Exception:
-            return name, None, "failed"
+            back = S.read_report(spark, path)
+            return name, back.count(), "ok", back.columns, None
+        except Exception as error:
+            return name, None, "failed", None, f"{type(error).__name__}: {error}"[:2000]
 
     frames = report_frames(df)
     with ThreadPoolExecutor(max_workers=parallel) as pool:
@@ -139,18 +142,14 @@ def run_analytics(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = out_dir or work_dir(spark, "analytics")
     df = stored(spark, data_dir)
     register_view(df)
-    return export_reports(spark, df, out_dir)
+    return export_reports(spark, df, out_dir).select("report", "row_count", "status")
 
 
 def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the ten reports and read each back: header, row count, written."""
     out_dir = out_dir or work_dir(spark, "reports")
-    export_reports(spark, stored(spark, data_dir), out_dir)
-    rows = []
-    for name in REPORT_NAMES:
-        back = S.read_report(spark, f"{out_dir}/{name}")
-        rows.append((name, list(back.columns), back.count(), True))
-    return spark.createDataFrame(rows, "report string, header array<string>, row_count bigint, written boolean")
+    status = export_reports(spark, stored(spark, data_dir), out_dir)
+    return status.select("report", "header", "row_count", (F.col("status") == "ok").alias("written"))
 
 
 # ---------------------------------------------------------------- verification
@@ -188,9 +187,11 @@ def verify_stored(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     return metrics, quality.preview(df)
 
 
-def verify_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the stored dataset back and report its row count and summary."""
-    metrics, _ = verify_stored(spark, table_path(data_dir, "case_metadata"))
+def verify_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report the stored dataset's row count and summary; its first rows go to ``<out_dir>/preview`` as CSV."""
+    metrics, preview = verify_stored(spark, table_path(data_dir, "case_metadata"))
+    if preview is not None:
+        S.export_report(preview, f"{out_dir or work_dir(spark, 'verify')}/preview")
     return metrics
 
 
@@ -230,7 +231,8 @@ def _in_partitions(df: DataFrame, parts: DataFrame) -> DataFrame:
 def upsert_rows(spark: SparkSession, updates: DataFrame, dataset: str, staging: str) -> DataFrame:
     """Merge unified rows into a stored dataset so each (source, case_id) holds one row, updates winning.
 
-    Rows with a NULL or '' case_id are kept as they are.  Only partitions that
+    No row replaces one with a NULL or '' case_id: of each such full row the
+    dataset has as many copies as the side with more of them.  Only partitions that
     hold an updated key (before or after the update) or a key stored more than
     once are rewritten: their merged rows are first written to ``staging``
     (cutting the lineage to the files being replaced), then swapped in by a
@@ -239,14 +241,17 @@ def upsert_rows(spark: SparkSession, updates: DataFrame, dataset: str, staging:
     """
     target = parquet_scan(spark, dataset)
     keyed = F.coalesce(F.col("case_id").isNotNull() & (F.col("case_id") != ""), F.lit(False))
-    upd = conform(updates).where(keyed)
+    every = conform(updates)
+    upd = every.where(keyed)
+    added = every.where(~keyed).exceptAll(target.where(~keyed).select(*UNIFIED_COLUMNS))
     upd_keys = upd.select("source", "case_id").distinct()
     repeated = (
         target.where(keyed).groupBy("source", "case_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
         .select("source", "case_id")
     )
     hit = target.join(upd_keys.unionByName(repeated), ["source", "case_id"], "left_semi")
-    touched = hit.select(*PARTITION_COLUMNS).unionByName(upd.select(*PARTITION_COLUMNS)).distinct()
+    touched = hit.select(*PARTITION_COLUMNS).unionByName(upd.select(*PARTITION_COLUMNS))
+    touched = touched.unionByName(added.select(*PARTITION_COLUMNS)).distinct()
     in_touched = _in_partitions(target, touched)
     candidates = in_touched.where(keyed).withColumn("_prio", F.lit(1)).unionByName(upd.withColumn("_prio", F.lit(0)))
     winners = (
@@ -254,7 +259,7 @@ def upsert_rows(spark: SparkSession, updates: DataFrame, dataset: str, staging:
         .agg(F.min_by(F.struct(*UNIFIED_COLUMNS), F.struct("_prio", *UNIFIED_COLUMNS)).alias("_w"))
         .select("_w.*")
     )
-    merged = winners.unionByName(in_touched.where(~keyed).select(*UNIFIED_COLUMNS))
+    merged = winners.unionByName(in_touched.where(~keyed).select(*UNIFIED_COLUMNS)).unionByName(added)
     merged.write.mode("errorifexists").parquet(staging)
     rewritten = spark.read.parquet(staging)
     # Listed before the swap: the list is computed from the files being replaced.
@@ -275,34 +280,16 @@ def _empty_partitions(spark: SparkSession, dataset: str, emptied: list) -> None:
     """Overwrite each listed (source, year, month) partition with no rows.
 
     A dynamic partition overwrite only replaces partitions the new rows fall
-    in, so a partition whose every row moved elsewhere is emptied here with a
-    static-partition INSERT OVERWRITE through a temporary external table over
-    the dataset (dropping that table keeps the files).  These partitions are
-    few: each held only keys that an update moved away.  A partition with a
-    NULL value cannot be named statically and is left as it is.
+    in, so one whose every row moved elsewhere is overwritten here by its
+    folder, which also names NULL values.  These partitions are few: each held
+    only keys that an update moved away.
     """
-    targets = [r for r in emptied if all(r[c] is not None for c in PARTITION_COLUMNS)]
-    if not targets:
-        return
-    table = f"docketlake_upsert_{uuid.uuid4().hex[:12]}"
-    view = f"{table}_empty"
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in UNIFIED_SCHEMA.fields)
-    data_columns = ", ".join(c for c in UNIFIED_COLUMNS if c not in PARTITION_COLUMNS)
-    spark.sql(
-        f"CREATE TABLE {table} ({columns}) USING parquet "
-        f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{dataset}'"
-    )
-    try:
-        spark.createDataFrame([], UNIFIED_SCHEMA).createOrReplaceTempView(view)
-        for r in targets:
-            source = r["source"].replace("'", "\\'")
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (source='{source}', year={r['year']}, month={r['month']}) "
-                f"SELECT {data_columns} FROM {view}"
-            )
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.dropTempView(view)
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    fields = [f for f in UNIFIED_SCHEMA.fields if f.name not in PARTITION_COLUMNS]
+    nothing = spark.createDataFrame([], T.StructType(fields))
+    for r in emptied:
+        folder = "/".join(names.getPartitionPathString(c, None if r[c] is None else str(r[c])) for c in PARTITION_COLUMNS)
+        nothing.write.mode("overwrite").parquet(f"{dataset}/{folder}")
 
 
 def upsert_case_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -64,21 +64,45 @@ def _case_array(doc):
     )
 
 
-def _elements(files: DataFrame) -> DataFrame:
-    """Every element a readable case file yields, before the object check.
-
-    An unreadable file has a NULL document, which explodes to no rows; no
-    filter is placed before the explode, because the optimizer would push it
-    below the projection and parse every document again.
+def bulk_outcomes(files: DataFrame) -> DataFrame:
+    """Everything the case files yield, read once: cases, and what is rejected with a ``reason``.
+
+    A file is rejected whole (no position) when it is empty, not valid UTF-8,
+    not JSON, or has a ``cases`` value that is not an array; an element of an
+    array of cases that is not an object is rejected alone.  Cases have a
+    VARIANT record ``rec`` and no reason.  No filter is placed before the
+    explode, because the optimizer would push it below the projection and parse
+    every document again.
     """
-    return case_files(files).select(
-        "path", "folder", "file_name", F.posexplode(_case_array(F.col("doc"))).alias("position", "rec")
-    ).withColumn("position", F.col("position").cast("int"))
+    doc = F.col("doc")
+
+    def whole(reason: str):
+        return F.array(
+            F.struct(F.lit(None).cast("int").alias("position"), F.lit(reason).alias("reason"), F.lit(None).cast("variant").alias("rec"))
+        )
+
+    def element(rec, position):
+        reason = F.when(~J.is_object(rec), F.concat(F.lit("element is not an object: "), J.kind(rec)))
+        return F.struct(position.cast("int").alias("position"), reason.alias("reason"), rec.alias("rec"))
+
+    outcomes = (
+        F.when(~F.col("non_empty"), whole("empty file"))
+        .when(~F.col("valid_utf8"), whole("invalid UTF-8"))
+        .when(doc.isNull(), whole("not parseable as JSON"))
+        .when(
+            J.is_object(doc) & J.has_key(doc, "cases") & J.as_array(J.field(doc, "cases")).isNull(),
+            whole("cases is not an array"),
+        )
+        .otherwise(F.transform(_case_array(doc), element))
+    )
+    return case_files(files).select("path", "folder", "file_name", F.explode(outcomes).alias("_o")).select(
+        "path", "folder", "file_name", "_o.position", "_o.reason", "_o.rec"
+    )
 
 
 def bulk_cases(files: DataFrame) -> DataFrame:
     """One row per case (a JSON object) with its VARIANT record ``rec``."""
-    return _elements(files).where(J.is_object(F.col("rec")))
+    return bulk_outcomes(files).where(F.col("reason").isNull()).drop("reason")
 
 
 def bulk_shape_flatten(files: DataFrame) -> DataFrame:
@@ -90,31 +114,8 @@ def bulk_shape_flatten(files: DataFrame) -> DataFrame:
 
 
 def bulk_skip_malformed(files: DataFrame) -> DataFrame:
-    """Rejected case files and elements with a reason; the rest of the load goes on.
-
-    A file is rejected when it is empty, not valid UTF-8 or not JSON.  Within a
-    parsed file, a non-array ``cases`` value is rejected whole and a non-object
-    element of the top-level array or of ``cases`` is rejected alone.
-    """
-    scanned = case_files(files)
-    bad_files = scanned.where(~F.col("readable")).select(
-        "path",
-        F.lit(None).cast("int").alias("position"),
-        F.when(~F.col("non_empty"), F.lit("empty file"))
-        .when(~F.col("valid_utf8"), F.lit("invalid UTF-8"))
-        .otherwise(F.lit("not parseable as JSON"))
-        .alias("reason"),
-    )
-    doc = F.col("doc")
-    bad_cases = (
-        scanned.where("readable")
-        .where(J.is_object(doc) & J.has_key(doc, "cases") & J.as_array(J.field(doc, "cases")).isNull())
-        .select("path", F.lit(None).cast("int").alias("position"), F.lit("cases is not an array").alias("reason"))
-    )
-    bad_elements = _elements(files).where(~J.is_object(F.col("rec"))).select(
-        "path", "position", F.concat(F.lit("element is not an object: "), J.kind(F.col("rec"))).alias("reason")
-    )
-    return bad_files.unionByName(bad_cases).unionByName(bad_elements)
+    """Rejected case files and elements with a reason; see :func:`bulk_outcomes`."""
+    return bulk_outcomes(files).where(F.col("reason").isNotNull()).select("path", "position", "reason")
 
 
 def _first_per_group(df: DataFrame, group: str, order: list, n: int) -> DataFrame:

@@ -22,3 +22,11 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Each row carries a whole JSON document to parse; see :func:`docketlake.session.spread`.
     """
     return spread(read_table(spark, data_dir, name))
+
+
+def arriving(path: str) -> str:
+    """A table's path for a stream to watch, be the table one file or a folder of part files.
+
+    Streams take a plain path for a folder; as a pattern it may be either.
+    """
+    return f"{path[:-1]}[{path[-1]}]"

@@ -21,6 +21,7 @@ from docketlake.schema import UNIFIED_COLUMNS, WINDOW_END, WINDOW_START
 from docketlake.session import use_json_rules
 from docketlake.sources import api_pages as P
 from docketlake.sources.dataset import path_exists
+from docketlake.sources.tables import arriving
 
 PAGE_SCHEMA = "page_id bigint, court string, fetch_run string, page_no int, fetched_at timestamp_ntz, body string"
 
@@ -36,11 +37,11 @@ def _latest_in(df: DataFrame) -> DataFrame:
     )
 
 
-def batch_candidates(pages: DataFrame, courts: list[str] | None) -> DataFrame:
+def batch_candidates(pages: DataFrame, courts: DataFrame | None) -> DataFrame:
     """Records of a batch of pages with an integer id, reduced to the latest copy per (court, id)."""
     recs = P.page_records(pages)
     if courts is not None:
-        recs = recs.where(F.col("court").isin(courts))
+        recs = A.keep_courts(recs, courts)
     rec = F.col("rec")
     filed = J.field(rec, "date_filed")
     keyed = recs.select(
@@ -95,14 +96,13 @@ class LatestStore:
 
 def run_latest_stream(
     spark: SparkSession,
-    folder: str,
-    file_glob: str,
+    path: str,
     state_dir: str,
-    courts: list[str] | None = None,
+    courts: DataFrame | None = None,
     files_per_trigger: int = 1,
     buckets: int = 64,
 ) -> LatestStore:
-    """Run the page stream until all present files are processed; the store keeps its state.
+    """Run the stream of pages at ``path`` until all present files are processed; the store keeps its state.
 
     ``buckets`` sets how finely the store is split: a micro-batch rewrites only
     the buckets its keys fall in, so more buckets mean less rewriting per
@@ -113,8 +113,7 @@ def run_latest_stream(
     stream = (
         spark.readStream.schema(PAGE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
+        .parquet(arriving(path))
     )
     query = (
         stream.writeStream.foreachBatch(lambda df, epoch: store.merge(batch_candidates(df, courts), epoch))

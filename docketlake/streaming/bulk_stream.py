@@ -16,28 +16,28 @@ from docketlake.schema import PARTITION_COLUMNS, UNIFIED_COLUMNS, UNIFIED_SCHEMA
 from docketlake.session import use_json_rules
 from docketlake.sources import bulk_archive as B
 from docketlake.sources.dataset import conform, path_exists
+from docketlake.sources.tables import arriving
 
 FILE_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 
 
-def _files_stream(spark: SparkSession, folder: str, file_glob: str, files_per_trigger: int) -> DataFrame:
+def _files_stream(spark: SparkSession, path: str, files_per_trigger: int) -> DataFrame:
     return (
         spark.readStream.schema(FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
+        .parquet(arriving(path))
     )
 
 
 def run_bulk_stream(
-    spark: SparkSession, folder: str, file_glob: str, state_dir: str, files_per_trigger: int = 1
+    spark: SparkSession, path: str, state_dir: str, files_per_trigger: int = 1
 ) -> None:
     """Process every present file of the stream: rows to ``dataset/``, rejects to ``rejects/``."""
     use_json_rules(spark)
-    rows = conform(B.bulk_cases(_files_stream(spark, folder, file_glob, files_per_trigger)).select(
+    rows = conform(B.bulk_cases(_files_stream(spark, path, files_per_trigger)).select(
         *N.bulk_columns(F.col("rec"))
     ))
-    rejects = B.bulk_skip_malformed(_files_stream(spark, folder, file_glob, files_per_trigger))
+    rejects = B.bulk_skip_malformed(_files_stream(spark, path, files_per_trigger))
     q1 = (
         rows.writeStream.format("parquet")
         .partitionBy(*PARTITION_COLUMNS)

@@ -11,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketlake.sources.tables import arriving
 from docketlake.streaming.api_stream import PAGE_SCHEMA
 
 
-def run_page_log(spark: SparkSession, folder: str, file_glob: str, state_dir: str, files_per_trigger: int = 1) -> None:
+def run_page_log(spark: SparkSession, path: str, state_dir: str, files_per_trigger: int = 1) -> None:
     """Append every arriving page's chain position and fetch time to the page log."""
     stream = (
         spark.readStream.schema(PAGE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
+        .parquet(arriving(path))
     )
     query = (
         stream.select("page_id", "fetch_run", "court", "page_no", "fetched_at")
@@ -40,9 +40,10 @@ def late_pages(log: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
         .agg(F.max("fetched_at").alias("prev_at"))
         .select("fetch_run", "court", (F.col("page_no") + 1).alias("page_no"), "prev_at")
     )
-    lag = F.floor(
-        (F.unix_micros(F.col("fetched_at").cast("timestamp")) - F.unix_micros(F.col("prev_at").cast("timestamp")))
-        / F.lit(1_000_000)
+    # Both times are without a zone; their difference must not pass through the session's.
+    lag = F.expr(
+        "floor(extract(DAY FROM fetched_at - prev_at) * 86400 + extract(HOUR FROM fetched_at - prev_at) * 3600"
+        " + extract(MINUTE FROM fetched_at - prev_at) * 60 + extract(SECOND FROM fetched_at - prev_at))"
     ).cast("bigint")
     return (
         log.where(F.col("page_no") > 1)

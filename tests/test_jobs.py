@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from docketlake.operators import api_selection as A
 from docketlake.plans import feeds, ingest, reports, resume, storage, streams
 from docketlake.schema import UNIFIED_COLUMNS
 from docketlake.sources.tables import read_table
-from helpers import assert_same_rows, duck_rows, spark_rows
+from helpers import norm, assert_same_rows, duck_rows, spark_rows
 
 
 def _tables(data_root, name):
@@ -124,8 +125,8 @@ def test_upsert_case_metadata(spark, data_dir, scratch_dir):
     target = stored_rows(data_dir)
     want_keys = {(r[7], r[0]) for r in target if r[0] not in (None, "")} | upd
     assert {(r[7], r[0]) for r in keyed} == want_keys
-    unkeyed_target = [r for r in target if r[0] in (None, "")]
-    assert_same_rows([r for r in rows if r[0] in (None, "")], unkeyed_target)
+    without_id = [Counter(norm(tuple(r)) for r in side if r[0] in (None, "")) for side in (target, updates)]
+    assert_same_rows([r for r in rows if r[0] in (None, "")], list((without_id[0] | without_id[1]).elements()))
     by_key = {(r[7], r[0]): r for r in keyed}
     for r in updates:
         if r[0] not in (None, ""):
