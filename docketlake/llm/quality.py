@@ -94,7 +94,8 @@ def resample(spark: SparkSession, docs: DataFrame, target: DataFrame, key: str,
     wanted = bucket_counts(target, text)
     weight = log_importance(spark, wanted, bucket_counts(docs, text), text) if wanted.any() else F.lit(0.0)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id")), 11) + 0.5) / float(1 << 53)
-    rows = docs.select(F.col(key).alias("id"), weight.alias("log_importance"))
-    rows = rows.withColumn("drawn_by", F.col("log_importance") - F.log(-F.log(uniform)))
-    drawn = _highest(spark, rows, "drawn_by", round(share * docs.count()), f"{work_dir(spark, 'resample')}/drawn")
+    folder = work_dir(spark, "resample")  # scores are written once: ranking reads them twice
+    docs.select(F.col(key).alias("id"), weight.alias("log_importance")).write.parquet(f"{folder}/scores")
+    rows = spark.read.parquet(f"{folder}/scores").withColumn("drawn_by", F.col("log_importance") - F.log(-F.log(uniform)))
+    drawn = _highest(spark, rows, "drawn_by", round(share * rows.count()), f"{folder}/drawn")
     return drawn.withColumnRenamed("id", key)
