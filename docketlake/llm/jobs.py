@@ -80,12 +80,17 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_dedup.near_duplicates(spark, read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
 
 
-def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents drawn by how much they read like those labelled good; as large a share as these are of the labelled."""
+def resampled_documents(spark: SparkSession, data_dir: str, examples: int = 100_000) -> DataFrame:
+    """Documents drawn by how much they read like those labelled good; as large a share as these are of the labelled.
+
+    About ``examples`` of the good ones, at most, say what to resemble.
+    """
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0] or 0.0
-    good = docs.join(labels.where(F.col("quality") == 1), "doc_id", "left_semi")
-    return quality.resample(spark, docs, good, "doc_id", "text", share)
+    good, known = labels.agg(F.count_if(F.col("quality") == 1), F.count(F.lit(1))).first()
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(1.0, examples / max(good, 1)) * (1 << 30)) + 1
+    ids = labels.where((F.col("quality") == 1) & chosen).select("doc_id")
+    target = docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    return quality.resample(spark, docs, target, "doc_id", "text", good / max(known, 1))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
