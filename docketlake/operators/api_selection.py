@@ -77,6 +77,38 @@ def api_window_select(
     )
 
 
+def selection_losses(
+    records: DataFrame, courts: DataFrame, start: str = WINDOW_START, end: str = WINDOW_END
+) -> DataFrame:
+    """One row: records of no chosen court, superseded by another copy, outside the window, and the rest.
+
+    Each record counts under the first that fits.  Copies are combined per
+    court and id before the shuffle, and without the records themselves.
+    """
+    chosen = courts.select("court", F.lit(True).alias("_chosen"))
+    own = F.when(F.col("id").isNull(), F.struct("page_id", "position"))
+    cases = (
+        with_record_keys(records)
+        .select("court", "id", own.alias("own"), F.struct("fetched_at", "page_id", "position").alias("saved"),
+                in_window(start, end).alias("inside"))
+        .groupBy("court", "id", "own")
+        .agg(F.count(F.lit(1)).alias("copies"), F.max_by("inside", "saved").alias("inside"))
+        .join(chosen, "court", "left")
+    )
+    listed = F.col("_chosen").isNotNull()
+    return cases.agg(
+        *[
+            F.coalesce(value, F.lit(0)).alias(name)
+            for name, value in {
+                "court_not_listed": F.sum(F.when(~listed, F.col("copies"))),
+                "superseded": F.sum(F.when(listed, F.col("copies") - 1)),
+                "outside_window": F.count_if(listed & ~F.col("inside")),
+                "inside_window": F.count_if(listed & F.col("inside")),
+            }.items()
+        ]
+    )
+
+
 def latest_copies(records: DataFrame, keep_unkeyed: bool = False) -> DataFrame:
     """One record per (court, integer id): the copy from the latest fetch, then the largest page_id.
 

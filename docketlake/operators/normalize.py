@@ -106,8 +106,8 @@ def bulk_date(rec: Column) -> Column:
 def padded(date_text: Column) -> Column:
     """Partial ISO dates completed to a full date: '1846-11' to '1846-11-01', '1846' to '1846-01-01'."""
     return (
-        F.when(date_text.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.concat(date_text, F.lit("-01")))
-        .when(date_text.rlike(r"^[0-9]{4}$"), F.concat(date_text, F.lit("-01-01")))
+        F.when(date_text.rlike(r"^[0-9]{4}-[0-9]{2}\z"), F.concat(date_text, F.lit("-01")))
+        .when(date_text.rlike(r"^[0-9]{4}\z"), F.concat(date_text, F.lit("-01-01")))
         .otherwise(date_text)
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docketlake.functions.rounding import ratio_half_up
 from docketlake.functions.text import blank, named
-from docketlake.schema import MIN_YEAR
+from docketlake.schema import MIN_YEAR, UNIFIED_COLUMNS
 
 _LONG = "bigint"
 
@@ -142,3 +142,30 @@ def by_year_month(df: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("case_count"), F.sum("document_count").cast(_LONG).alias("docs"))
         .orderBy(F.asc_nulls_first("source"), "year", "month")
     )
+
+
+def volume_cube(df: DataFrame) -> DataFrame:
+    """Cases, documents and named courts for every subset of jurisdiction, court and decade.
+
+    Rows repeated by reruns count once.  The ``by_*`` flags tell a NULL court
+    from a subtotal over all courts.  Rows are counted per finest group before
+    the subtotals are formed, so these work on a few rows per court.
+    """
+    dims = ("jurisdiction", "court", "decade")
+    finest = (
+        valid_years(df.select(*UNIFIED_COLUMNS)).distinct()
+        .groupBy("jurisdiction", "court", decade(F.col("year")).cast("int").alias("decade"))
+        .agg(F.count(F.lit(1)).alias("cases"), F.sum("document_count").alias("documents"))
+    )
+    measures = [
+        F.coalesce(F.sum("cases"), F.lit(0)).cast(_LONG).alias("cases"),
+        F.coalesce(F.sum("documents"), F.lit(0)).cast(_LONG).alias("documents"),
+        F.countDistinct(F.when(F.col("court") != "", F.col("court"))).alias("courts"),
+    ]
+    subtotals = finest.cube(*dims).agg(*[(F.grouping(d) == 0).alias(f"by_{d}") for d in dims], *measures)
+    total = finest.agg(*measures).select(  # apart, since a cube of no rows has no grand total
+        *[F.lit(False).alias(f"by_{d}") for d in dims],
+        *[F.lit(None).cast(finest.schema[d].dataType).alias(d) for d in dims],
+        "cases", "documents", "courts",
+    )
+    return total.unionByName(subtotals.where("by_jurisdiction OR by_court OR by_decade").select(*total.columns))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.operators import api_selection as A
-from docketlake.operators import clusters, normalize, profile, reports
+from docketlake.operators import clusters, history, normalize, profile, reports
 from docketlake.session import use_json_rules
 from docketlake.sources import api_pages as P
 from docketlake.sources import bulk_archive as B
@@ -147,3 +147,8 @@ def duplicate_case_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_decade_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case volume per decade and source straight from the raw feeds: normalize both, combine, count."""
     return reports.by_decade(union_sources(spark, data_dir))
+
+
+def case_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each API case, with the time it held."""
+    return history.case_history(_pages(spark, data_dir))

@@ -28,6 +28,7 @@ from docketlake.schema import (
     PAGE_SIZE,
     SQL_NAME,
     UNIFIED_COLUMNS,
+    UNIFIED_SCHEMA,
     WINDOW_END,
     WINDOW_START,
 )
@@ -35,6 +36,7 @@ from docketlake.session import run_stamp, use_json_rules, work_dir
 from docketlake.sinks import files as S
 from docketlake.sources import api_pages as P
 from docketlake.sources import bulk_archive as B
+from docketlake.sources import disk
 from docketlake.sources import raw_archive as R
 from docketlake.sources.tables import read_feed, read_table
 
@@ -42,6 +44,8 @@ API_ARCHIVE_LABEL = "api_opinions"
 BULK_ARCHIVE_LABEL = "bulk_cases"
 CSV_LABEL = "court_metadata"
 
+EMPTY_RESULTS = "results is empty"
+
 
 @dataclass
 class IngestResult:
@@ -100,7 +104,7 @@ def empty_pages(pages: DataFrame) -> DataFrame:
         .when(~J.is_object(doc), F.lit("body is not an object"))
         .when(results.isNull(), F.lit("no results key"))
         .when(J.as_array(results).isNull(), F.lit("results is not an array"))
-        .when(F.size(J.as_array(results)) == 0, F.lit("results is empty"))
+        .when(F.size(J.as_array(results)) == 0, F.lit(EMPTY_RESULTS))
     )
     return pages.select("page_id", "court", "fetch_run", "page_no", reason.alias("reason")).where(
         F.col("reason").isNotNull()
@@ -325,3 +329,100 @@ def rebuild_from_archive(spark: SparkSession, data_dir: str, out_dir: str | None
     """Unified rows rebuilt from the JSON Lines archive, stored partitioned, bad lines quarantined."""
     out_dir = out_dir or work_dir(spark, "rebuild")
     return rebuild_from_archive_lines(spark, read_feed(spark, data_dir, "archive_lines"), out_dir).rows
+
+
+def ingest_page_runs(
+    spark: SparkSession,
+    pages: DataFrame,
+    courts: DataFrame,
+    out_dir: str,
+    dataset: str | None = None,
+    database: str | None = None,
+    table: str = SQL_NAME,
+) -> DataFrame:
+    """Ingest each fetch run's pages on their own, oldest first, all into one dataset and SQL table.
+
+    Choosing the latest copy and capping courts happen within a run, so a
+    record fetched by two runs is stored twice.  Each run leaves its archive,
+    CSV and reports in a folder of its own under ``out_dir``.  Returns the
+    table's rows.
+    """
+    dataset = dataset or f"{out_dir}/dataset"
+    database = database or fresh_database(spark, out_dir)
+    runs = pages.groupBy("fetch_run").agg(F.min("fetched_at").alias("began")).orderBy("began", "fetch_run").collect()
+    for number, run in enumerate(runs, 1):
+        fetched = pages.where(F.col("fetch_run").eqNullSafe(F.lit(run.fetch_run)))
+        ingest_api_pages(spark, fetched, courts, f"{out_dir}/run-{number}", dataset=dataset, database=database, table=table)
+    stored = f"{database}.{table}"
+    if not spark.catalog.tableExists(stored):
+        return spark.createDataFrame([], UNIFIED_SCHEMA)
+    return spark.table(stored).select(*UNIFIED_COLUMNS)
+
+
+def ingest_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One ingest per fetch run of the saved pages, all adding to the same dataset and SQL table."""
+    out_dir = out_dir or work_dir(spark, "ingest-runs")
+    return ingest_page_runs(spark, read_feed(spark, data_dir, "api_pages"), chosen_courts(spark, data_dir), out_dir)
+
+
+def ingest_disk_feeds(
+    spark: SparkSession, pages_root: str, archive_root: str, courts: DataFrame, out_dir: str
+) -> tuple[IngestResult, IngestResult]:
+    """Both feeds from their folders on disk into one dataset: saved page files, then an unpacked bulk archive."""
+    common = {"dataset": f"{out_dir}/dataset", "database": fresh_database(spark, out_dir)}
+    api = ingest_api_pages(spark, disk.saved_pages(spark, pages_root), courts, f"{out_dir}/api", **common)
+    bulk = ingest_bulk_files(spark, disk.bulk_archive_files(spark, archive_root), f"{out_dir}/bulk", **common)
+    return api, bulk
+
+
+def restore_from_archives(spark: SparkSession, lines: DataFrame, out_dir: str) -> IngestResult:
+    """Rebuild a lost dataset from all raw archives; of archives that repeat each other one counts."""
+    return rebuild_from_archive_lines(spark, R.without_twins(lines), out_dir)
+
+
+def _items(row: DataFrame, feed: str, section: str) -> DataFrame:
+    """A one-row table of measures as (feed, section, item, value) rows."""
+    values = row.select(*[F.col(c).cast("double").alias(c) for c in row.columns])
+    return values.unpivot([], values.columns, "item", "value").select(
+        F.lit(feed).alias("feed"), F.lit(section).alias("section"), "item", "value"
+    )
+
+
+def _stored_items(result: IngestResult, feed: str) -> DataFrame:
+    """Null rates and summary of what an ingest stored."""
+    rates = result.null_rates.select(
+        F.lit(feed).alias("feed"), F.lit("null_rate").alias("section"), F.col("field").alias("item"), F.col("null_rate").alias("value")
+    )
+    summary = result.rows.agg(
+        F.count(F.lit(1)).alias("total_records"),
+        F.min("year").alias("min_year"),
+        F.max("year").alias("max_year"),
+        F.countDistinct("court").alias("distinct_courts"),
+    )
+    return rates.unionByName(_items(summary, feed, "summary"))
+
+
+def ingest_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both ingests' null rates and summaries, and where every record they read has gone."""
+    out_dir = out_dir or work_dir(spark, "ingest-report")
+    pages, courts = read_feed(spark, data_dir, "api_pages"), chosen_courts(spark, data_dir)
+    api = ingest_api_pages(spark, pages, courts, f"{out_dir}/api")
+    bulk = ingest_bulk_files(spark, read_feed(spark, data_dir, "bulk_files"), f"{out_dir}/bulk")
+    no_results = api.rejects.agg(F.count_if(F.col("reason") != EMPTY_RESULTS).alias("pages_without_records"))
+    api_input = (
+        A.selection_losses(P.page_records(pages), courts)
+        .crossJoin(api.rows.agg(F.count(F.lit(1)).alias("stored")))  # one row each
+        .select("court_not_listed", "superseded", "outside_window", (F.col("inside_window") - F.col("stored")).alias("over_cap"), "stored")
+    )
+    rejected = bulk.rejects.agg(
+        F.count_if(F.col("position").isNull()).alias("files_rejected"), F.count("position").alias("elements_rejected")
+    )
+    bulk_stored = bulk.rows.agg(F.count(F.lit(1)).alias("stored"))
+    return (
+        _stored_items(api, "api")
+        .unionByName(_items(no_results, "api", "input"))
+        .unionByName(_items(api_input, "api", "input"))
+        .unionByName(_stored_items(bulk, "bulk"))
+        .unionByName(_items(rejected, "bulk", "input"))
+        .unionByName(_items(bulk_stored, "bulk", "input"))
+    )

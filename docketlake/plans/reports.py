@@ -176,3 +176,7 @@ def court_name_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def court_level_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """API case volume per court level of the feed's court list, per year after 1800."""
     return courts.court_level_volume(stored(spark, data_dir), read_table(spark, data_dir, "feed_courts"))
+
+
+def volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.volume_cube(stored(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docketlake.operators import quality, reports
+from docketlake.operators import curation, quality, reports
 from docketlake.plans.ingest import fresh_database, ingest_api_pages, ingest_bulk_files
 from docketlake.operators.api_selection import listed_courts
 from docketlake.schema import PARTITION_COLUMNS, REPORT_NAMES, SQL_NAME, UNIFIED_COLUMNS, UNIFIED_SCHEMA
@@ -299,3 +299,18 @@ def upsert_case_metadata(spark: SparkSession, data_dir: str, out_dir: str | None
     courts = listed_courts(read_table(spark, data_dir, "feed_courts"))
     updates = ingest_api_pages(spark, read_feed(spark, data_dir, "api_pages"), courts, f"{out_dir}/api").rows
     return upsert_rows(spark, updates, dataset, f"{out_dir}/staging/merge-1")
+
+
+def publish_curated(spark: SparkSession, df: DataFrame, out_dir: str) -> DataFrame:
+    """Publish curated rows under ``out_dir``: sound ones as a partitioned dataset, the others in quarantine."""
+    curation.curated(df).write.parquet(f"{out_dir}/staging")
+    rows = spark.read.parquet(f"{out_dir}/staging")
+    sound = F.size("problems") == 0
+    S.append_partitioned(rows.where(sound), f"{out_dir}/dataset")
+    rows.where(~sound).write.parquet(f"{out_dir}/quarantine")
+    return rows
+
+
+def curate_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored rows as consumers are promised them, each with the columns that break a constraint."""
+    return publish_curated(spark, stored(spark, data_dir), out_dir or work_dir(spark, "curated"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from docketlake.functions import json as J
 
 # Case files: json/NAME.json at the top level or DIR/json/NAME.json for a DIR starting with "vol".
-CASE_FILE_PATTERN = r"^(json|vol[^/]*/json)/[^/]*\.json$"
+CASE_FILE_PATTERN = r"^(json|vol[^/]*/json)/[^/]*\.json\z"
 
 
 def case_files(files: DataFrame) -> DataFrame:

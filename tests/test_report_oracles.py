@@ -19,6 +19,7 @@ ORDERED = {
 
 JOBS = {name: getattr(reports, name) for name in oracle.names() if hasattr(reports, name)}
 JOBS["verify_dataset"] = storage.verify_dataset
+JOBS["curate_dataset"] = storage.curate_dataset
 JOBS["stored_rows"] = storage.sql_view
 
 
