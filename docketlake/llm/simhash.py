@@ -84,25 +84,37 @@ def near_links(prints: DataFrame) -> DataFrame:
     return met.where("a != b").distinct()
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, key: str, text: str, shingle: int = 3) -> DataFrame:
-    """Each row's ``key``, its ``fingerprint`` and ``component_id``, the smallest key reachable over links.
-
-    Documents without words have fingerprint 0 and link like any other.
-    Repeated rows come back as often as they are there.
-    """
+def _grouped(spark: SparkSession, docs: DataFrame, key: str, text: str, shingle: int) -> DataFrame:
+    """Per row ``id``, ``digest`` (of the text), ``fp``, ``root`` (the same for a whole group) and ``component_id``."""
     path = f"{work_dir(spark, 'simhash')}/fingerprints"
-    docs.select(F.col(key).alias("id"), fingerprint(text, shingle).alias("fp")).write.parquet(path)
+    docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("digest"), fingerprint(text, shingle).alias("fp")).write.parquet(path)
     marked = spark.read.parquet(path)
     prints = marked.groupBy("fp").agg(F.min("id").alias("least"))
     group = connected_components(spark, near_links(prints)).select(F.col("node").alias("fp"), "component")
     rooted = prints.join(group, "fp", "left").withColumn("root", F.coalesce("component", "fp"))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    of_print = rooted.join(smallest, "root").select("fp", "component_id")
-    return marked.join(of_print, "fp").select(F.col("id").alias(key), F.col("fp").alias("fingerprint"), "component_id")
+    return marked.join(rooted.join(smallest, "root").select("fp", "root", "component_id"), "fp")
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, key: str, text: str, shingle: int = 3) -> DataFrame:
+    """Each row's ``key``, its ``fingerprint`` and ``component_id``, the smallest key reachable over links.
+
+    Documents without words have fingerprint 0 and link like any other.
+    Repeated rows come back as often as they are there.  Null keys are passed
+    over for ``component_id``, which is null if a group has no other.
+    """
+    return _grouped(spark, docs, key, text, shingle).select(F.col("id").alias(key), F.col("fp").alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, key: str, text: str, shingle: int = 3) -> DataFrame:
-    """``docs`` with one row of each group of near-duplicates: that of the smallest key, repeated keys once."""
-    groups = near_duplicates(spark, docs, key, text, shingle)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_kept")).distinct()
-    return docs.join(kept, F.col(key) == F.col("_kept"), "left_semi").dropDuplicates([key])
+    """``docs`` with one row of each group of near-duplicates: that of the smallest key, null keys last.
+
+    Different texts under one key are judged each on its own, so none is lost
+    for sharing its key; of equal texts under one key one row stays.
+    """
+    rows = _grouped(spark, docs, key, text, shingle)
+    first = rows.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "digest")).alias("first"))
+    kept = first.select(F.struct("first.id", "first.digest").alias("kept"))
+    # as a struct, a null key equals another
+    named = docs.select(F.struct("*").alias("row"), F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("digest")).alias("own"))
+    return named.join(kept, F.col("own") == F.col("kept"), "left_semi").dropDuplicates(["own"]).select("row.*")

@@ -61,3 +61,12 @@ def test_every_pair_within_the_budget_is_linked(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "id long, body string")
     assert S.near_duplicates(spark, df, "id", "body").count() == 0
+
+
+def test_texts_under_a_shared_or_null_key_are_judged_on_their_own(spark):
+    one, two, three, four = ("alpha beta gamma delta", "red green blue cyan", "north south east west", "iron gold zinc lead")
+    rows = [(1, one, "a"), (1, two, "b"), (1, two, "b"), (2, one, "c"), (None, three, "d"), (None, four, "e"), (None, four, "e"), (7, three, "f")]
+    df = spark.createDataFrame(rows, "id long, body string, row string")
+    kept = S.keep_one_of_each(spark, df, "id", "body")
+    assert kept.columns == df.columns
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([rows[0], rows[1], rows[5], rows[7]], key=repr)
