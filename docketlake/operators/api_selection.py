@@ -148,24 +148,25 @@ def api_record_latest(records: DataFrame) -> DataFrame:
 def api_record_changes(records: DataFrame) -> DataFrame:
     """Records fetched more than once whose parsed content changed, with the keys that changed.
 
-    Only groups with more than one copy are exploded into (key, value) rows;
-    a key changed if some copy lacks it or its values differ.
+    Copies are compared by the SHA-256 of their canonical text, so record texts
+    are not shuffled to find the changed groups.  Only these are exploded into
+    (key, value) rows; a key changed if some copy lacks it or its values differ.
     """
     keyed = (
         records.withColumn("id", J.integer_id(F.col("rec")))
         .where(F.col("id").isNotNull())
-        .withColumn("_json", J.canonical(F.col("rec")))
+        .withColumn("_digest", F.unhex(F.sha2(J.canonical(F.col("rec")), 256)))
     )
     groups = keyed.groupBy("court", "id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.countDistinct("_json").alias("versions"),
+        F.countDistinct("_digest").alias("versions"),
         F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"),
     ).where(F.col("versions") > 1)
-    changed = keyed.join(groups.select("court", "id", "copies"), ["court", "id"], "left_semi")
+    changed = keyed.join(groups, ["court", "id"], "left_semi")
     entries = changed.select(
         "court", "id", F.explode(J.as_object(F.col("rec"))).alias("key", "value")
-    ).withColumn("value", F.to_json(F.col("value")))
+    ).withColumn("value", F.unhex(F.sha2(F.to_json(F.col("value")), 256)))
     per_key = entries.groupBy("court", "id", "key").agg(
         F.count(F.lit(1)).alias("present"), F.countDistinct("value").alias("values")
     )
