@@ -50,11 +50,19 @@ def test_scores_equal_plain_counting(spark):
     probes = [*training[:9], None, "", "never seen", "once never", draw(500), draw(9), draw(9)]
     docs = spark.createDataFrame([(i % 14, t) for i, t in enumerate(probes)], "id long, body string")
     train = spark.createDataFrame([(t,) for t in training], "body string")
-    for share, least in ((1e-8, 2), (0.01, None)):
-        got = ngram_model.score(spark, docs, train, "id", "body", share).collect()
-        least = least or int(share * got[0].train_tokens)
+    for least in (2, 12):
+        got = ngram_model.score(spark, docs, train, "id", "body", least).collect()
         want = sorted((i % 14, *_plain(training, t, least)) for i, t in enumerate(probes))
         for a, b in zip(sorted(map(tuple, got)), want, strict=True):
             assert a[:4] == b[:4] and abs(a[4] - b[4]) < 1e-6
             assert abs(a[5] - b[5]) <= b[1] * 1.1 / ngram_model.LOG_STEPS
     assert ngram_model.score(spark, docs.limit(0), train.limit(0), "id", "body").count() == 0
+
+
+def test_rare_pairs_count_in_a_corpus_of_any_size(spark):
+    rare = spark.createDataFrame([("left right",)] * 2, "body string")
+    many = spark.range(0, 310, 1, 16).selectExpr("repeat('x ', 1000000) AS body")
+    docs = spark.createDataFrame([(1, "left right")], "id long, body string")
+    got = ngram_model.score(spark, docs, rare.union(many), "id", "body").first()
+    assert got.train_tokens > 3e8
+    assert got.score > got.base_score + 14
