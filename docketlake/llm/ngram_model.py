@@ -39,7 +39,7 @@ DISCOUNT = 0.75
 #: Occurrences that bring a word or a sequence of words into the trie.
 LEAST = 2
 #: Words in the longest sequences of the trie.
-LONGEST = 2
+LONGEST = 3
 #: A probability p is stored as the byte round(-log10(p) * LOG_STEPS).
 LOG_STEPS = 24
 _POWERS = 10 ** (-np.arange(256) / LOG_STEPS)
@@ -250,7 +250,7 @@ def _next_level(spark: SparkSession, texts: DataFrame, trie: Trie, folder: str,
             "share": _quantised(share),
             "rest": _quantised(np.maximum(1 - np.bincount(local, share), 1e-9)),
         }
-        return _packed(int(context[0]), arrays | elias_fano.encode(starts) | ({} if last else {"n": n}))
+        return _packed(int(context[0]), arrays | elias_fano.encode(starts) | ({} if last else {"n": n.astype(np.min_scalar_type(int(n.max())))}))
 
     _count(texts, sequences, "code").where(F.col("n") >= least).write.parquet(f"{folder}-counts")
     return _publish(spark, spark.read.parquet(f"{folder}-counts"), F.shiftright("code", bits), folder, encode)

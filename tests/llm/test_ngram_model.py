@@ -26,19 +26,26 @@ def test_word_hashes_tell_words_apart_and_keep_texts_apart():
 
 def _plain(training, text, least):
     tokens = [t for d in training for t in [*(d or "").split(), None]]
-    pairs = Counter(p for d in training for p in zip([None, *(d or "").split()], [*(d or "").split(), None], strict=True))
     c, v = Counter(tokens), len(set(tokens))
     one = lambda w: (c[w] + 1) / (len(tokens) + v + 1)
-    kept = {p: n for p, n in pairs.items() if n >= least and c[p[0]] >= least and c[p[1]] >= least}
-    rest = Counter()
-    for (a, _), n in kept.items():
-        rest[a] += (n - ngram_model.DISCOUNT) / c[a]
+    runs = Counter()
+    for d in training:
+        whole = [None, *(d or "").split(), None]
+        runs.update(tuple(whole[i : i + n]) for n in (2, 3) for i in range(len(whole) - n + 1))
+    kept = {r: n for r, n in runs.items() if n >= least and all(c[w] >= least for w in r)}
+    uses = kept | {(w,): n for w, n in c.items() if n >= least}
+    taken = Counter()
+    for r, n in kept.items():
+        taken[r[:-1]] += (n - ngram_model.DISCOUNT) / uses[r[:-1]]
     words = [*(text or "").split(), None]
-    base = sum(math.log10(one(w)) for w in words)
-    score = 0
-    for a, w in zip([None, *words], words, strict=False):
-        back = (1 - rest[a] if c[a] >= least else 1) * one(w)
-        score += math.log10((kept[a, w] - ngram_model.DISCOUNT) / c[a] + back if (a, w) in kept else back)
+    base, score, whole = sum(math.log10(one(w)) for w in words), 0, [None, *words]
+    for i, w in enumerate(words, 1):
+        p = one(w)
+        for context in (tuple(whole[i - n : i]) for n in (1, 2) if n <= i):
+            if context in uses:
+                share = (kept[*context, w] - ngram_model.DISCOUNT) / uses[context] if (*context, w) in kept else 0
+                p = share + (1 - taken[context]) * p
+        score += math.log10(p)
     return len(words), sum(c[w] > 0 for w in words), len(tokens), base, score
 
 
@@ -66,3 +73,10 @@ def test_rare_pairs_count_in_a_corpus_of_any_size(spark):
     got = ngram_model.score(spark, docs, rare.union(many), "id", "body").first()
     assert got.train_tokens > 3e8
     assert got.score > got.base_score + 14
+
+
+def test_a_word_depends_on_the_two_before_it(spark):
+    training = spark.createDataFrame([("a b c",), ("d b e",)] * 50, "body string")
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b e")], "id long, body string")
+    got = {r.id: r.score for r in ngram_model.score(spark, docs, training, "id", "body").collect()}
+    assert got[1] > got[2] + 1
