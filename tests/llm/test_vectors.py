@@ -66,3 +66,17 @@ def test_graph_search_reaches_single_copies_and_large_groups(n):
     row, node = SmallWorld(x).within(x, 0.9, 16)
     assert len(set(zip(row.tolist(), node.tolist(), strict=True))) == len(row)
     assert len(row) >= math.floor(0.98 * true)
+
+
+def test_single_links_are_found_where_audited_queries_have_none(monkeypatch):
+    whole = SmallWorld.within
+    nothing = np.zeros(0, int), np.zeros(0, int)
+    monkeypatch.setattr(SmallWorld, "within", lambda self, q, least, beam: whole(self, q, least, beam) if beam >= 16 else nothing)
+    rng = np.random.default_rng(17)
+    x, queries = rng.normal(size=(2000, 32)), rng.normal(size=(1000, 32))
+    queries[1:4] = x[1:4] * 1.01 + 0.01  # none of them is audited
+    tile = lambda ids, v: {"width": 33, "ids": ids.tobytes(), "data": np.column_stack([v, np.ones(len(v))]).tobytes()}
+    graph, beam = vector_dedup._graph(vector_dedup._unit(x), 0.9, 0.99)
+    shard = tile(np.arange(2000), x) | {"graph": graph, "beam": beam}
+    got = vector_dedup._links(0.9, 0.99)(tile(np.arange(5000, 6000), queries), shard)
+    assert sum(got["links"].to_pylist()) == 3
