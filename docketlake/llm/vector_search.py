@@ -35,15 +35,21 @@ def _top_of_tile(k: int):
         from docketlake.llm.tiles import unpack
 
         (q, a), (v, b) = unpack(queries), unpack(shard)
-        if np.abs(a).max() * np.abs(b).max() * a.shape[1] >= EXACT:
-            raise OverflowError("components are too large for exact scores")
-        found = []
+        most, nothing = np.abs(a).max() * np.abs(b).max() * a.shape[1], -np.inf
+        large, found = most >= EXACT, []
+        if large:
+            nothing = -np.iinfo(np.int64).max
+            whole = b.astype(np.int64).T
         for low in range(0, len(q), 256):
             scores = a[low : low + 256] @ b.T
             own = v[None, :] == q[low : low + 256, None]
-            scores[own] = -np.inf
+            if large:
+                if (np.abs(scores[~own]) + most * a.shape[1] / EXACT >= 2.0**63).any():
+                    raise OverflowError("a score doesn't fit in 64 bits")
+                scores = a[low : low + 256].astype(np.int64) @ whole  # exact, as sums that overflow on the way come back
+            scores[own] = nothing
             row, column = _best(scores, k)
-            real = np.isfinite(scores[row, column])
+            real = scores[row, column] != nothing
             row, column = row[real], column[real]
             found.append((q[low + row], v[column], scores[row, column].astype(np.int64)))
         ids, near, score = (np.concatenate(x) for x in zip(*found, strict=True))

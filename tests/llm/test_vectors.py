@@ -30,6 +30,15 @@ def test_top_k_equals_a_full_comparison_with_many_ties(spark, monkeypatch):
     assert vector_search.top_k(df.limit(0), df.limit(0), "id", "v").count() == 0
 
 
+def test_top_k_is_exact_for_large_components(spark):
+    rng = random.Random(18)
+    rows = [(i, [rng.randrange(-(10**9), 10**9) for _ in range(8)]) for i in range(30)]
+    rows += [(30 + i, [10**9 + 1] * 7 + [10**9 + i % 3]) for i in range(6)]
+    df = spark.createDataFrame(rows, "id long, v array<long>")
+    got = vector_search.top_k(df, df, "id", "v", 5).collect()
+    assert sorted((r.query_id, r.rank, r.near_id, r.score) for r in got) == _search_plain(rows, rows, 5)
+
+
 def test_links_and_groups_of_near_equal_vectors(spark):
     rng = np.random.default_rng(9)
     rows = []
