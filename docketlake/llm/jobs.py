@@ -51,12 +51,13 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' pieces in sequences of 1024 tokens, each with a checksum of its token ids.
 
-    The vocabulary file lies in ``tokenizer_dir``, by default the folder that
+    The vocabulary files lie in ``tokenizer_dir``, by default the folder that
     the environment variable TOKENIZER_DIR names.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = packing.read_ranks(f"{folder}/byte_bpe_50k.tiktoken")
-    pieces = packing.token_pieces(spark, docs, "doc_id", "text", ranks, END_TOKEN, SEQUENCE_TOKENS)
+    special = packing.read_special(f"{folder}/byte_bpe_50k.json")
+    pieces = packing.token_pieces(spark, docs, "doc_id", "text", ranks, special, END_TOKEN, SEQUENCE_TOKENS)
     path = f"{work_dir(spark, 'packing')}/pieces"
     pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).write.parquet(path)
     return packing.place(spark, spark.read.parquet(path), ["doc_id", "piece"], SEQUENCE_TOKENS)

@@ -11,6 +11,7 @@ each piece finds its slot by its rank within its length.
 from __future__ import annotations
 
 import base64
+import json
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -32,6 +33,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_special(path: str) -> dict[str, int]:
+    """Names and ids of the special tokens in a tokenizer's JSON file."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def _pieces(n: int, longest: int) -> Iterator[tuple[int, int]]:
     """Start and length of the pieces of n tokens: all but the first are of the full length."""
     start, first = 0, n % longest or min(n, longest)
@@ -41,15 +48,15 @@ def _pieces(n: int, longest: int) -> Iterator[tuple[int, int]]:
 
 
 def token_pieces(
-    spark: SparkSession, docs: DataFrame, key: str, text: str, ranks: dict[bytes, int], end: int, longest: int = 1024
+    spark: SparkSession, docs: DataFrame, key: str, text: str, ranks: dict[bytes, int], special: dict[str, int], end: int, longest: int = 1024
 ) -> DataFrame:
     """Pieces of at most ``longest`` tokens: ``key``, ``piece`` (from 0), ``start``, ``length`` and the token ``ids``.
 
     Each text is followed by the id ``end``; a null text counts as empty, so
     it has that one token.  ``ids`` are little-endian unsigned 32-bit numbers
-    in a binary.  Names of special tokens in a text are ordinary text.
+    in a binary.  The name of a ``special`` token in a text is that one token.
     """
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = spark.sparkContext.broadcast((ranks, special))
     out = T.StructType(
         [
             T.StructField(key, docs.schema[key].dataType),
@@ -63,13 +70,15 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        coder = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        ranks, special = shared.value
+        ranks = {token: rank for token, rank in ranks.items() if rank not in special.values()}
+        coder = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part = batch.slice(low, 500)
                 rows: list[list] = [[], [], [], [], []]
                 for i, value in enumerate(part.column(1)):
-                    ids = np.array([*coder.encode_ordinary(value.as_py() or ""), end], "<u4")
+                    ids = np.array([*coder.encode(value.as_py() or "", allowed_special="all"), end], "<u4")
                     for k, (start, length) in enumerate(_pieces(len(ids), longest)):
                         for column, x in zip(rows, (i, k, start, length, ids[start : start + length].tobytes()), strict=True):
                             column.append(x)

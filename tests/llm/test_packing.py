@@ -36,10 +36,9 @@ def test_pieces_hold_the_tokens_of_whole_texts(spark):
     texts = ["", None, "Some words, it's 42.\n\n  Über-straße ", "x <|endoftext|> y", "long text " * 300, "a", "a"]
     df = spark.createDataFrame(list(enumerate(texts)), "id long, body string").selectExpr("*", "1 AS length", "2 AS piece")
     ranks = P.read_ranks(f"{folder}/byte_bpe_50k.tiktoken")
-    pieces = P.token_pieces(spark, df, "id", "body", ranks, end=2, longest=64).cache()
+    pieces = P.token_pieces(spark, df, "id", "body", ranks, P.read_special(f"{folder}/byte_bpe_50k.json"), end=2, longest=64).cache()
     placed = P.place(spark, pieces, ["id", "piece"], 64).collect()
     coder = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    coder.encode_special_tokens = True
     for i, text in enumerate(texts):
         own = sorted((r for r in placed if r.id == i), key=lambda r: r.piece)
         ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in own]).tolist()
