@@ -45,6 +45,8 @@ AROUND_WORDS = frozenset(
 )
 #: Words in the same attributes of articles.
 ARTICLE_WORDS = frozenset("article articlebody body content entry main post story text".split())
+#: Tags that can stand in a page's head; any other ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: A start tag ends an open element of these, if none of the boundary tags is in between.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 BOUNDARIES = frozenset("ul ol dl table article section div main aside nav form body html".split())
@@ -63,7 +65,18 @@ class _Page(HTMLParser):
         self.feed(html)
         self.close()
 
+    def _end_head(self, tag: str = "") -> None:
+        """Close an open head, whose end tag may be left out, and start the body unless ``tag`` does."""
+        for i, element in enumerate(self.open[1:3], 1):
+            if self.tags[element] == "head" and "template" not in (self.tags[x] for x in self.open[i:]):
+                del self.open[i:]
+                if tag != "body":
+                    self.handle_starttag("body", [])
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD and tag != "head":
+            self._end_head(tag)
         if tag not in INLINE:
             self.runs.append((self.open[-1], " "))
             ends = CLOSES.get(tag, {"p"})
@@ -99,6 +112,8 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self.open[-1]] == "head" and data.strip():
+            self._end_head()
         self.runs.append((self.open[-1], data))
 
 

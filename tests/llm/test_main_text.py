@@ -37,6 +37,9 @@ def test_articles_come_out_whole_on_pages_of_other_makes(spark):
     first = parts[1].replace("&amp;", "&").replace("<b>", "").replace("</b>", "").replace("<br>", " ")
     want = " ".join(f"Late claim {first} {parts[2]} {parts[4]}".split())
     assert got == [want, "", "", ""] * 3
+    whole = _page(rng, "article", body)
+    rows = spark.createDataFrame([(whole.replace("</head>", ""),), (whole.replace("</head><body>", ""),)], "html string")
+    assert [r[0] for r in rows.select(main_text.main_text(spark, trees, "html")).collect()] == [want] * 2
 
 
 def test_choices_never_contradict_an_ancestor():
