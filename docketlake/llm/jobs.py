@@ -7,12 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlake.llm import language_id, line_dedup, main_text, mixing, ngram_model, packing, quality, simhash, vector_dedup, vector_search
+from docketlake.llm import language_id, line_dedup, main_text, mixing, ngram_model, packing, quality, simhash, toxicity, vector_dedup, vector_search
 from docketlake.session import work_dir
 from docketlake.sources.tables import read_table
 
-#: Documents of one fold are held out from learning languages, and of one from the language model.
-LANGUAGE_FOLDS, MODEL_FOLDS = 5, 7
+#: Documents of one fold are held out from learning languages and toxicity, and of one from the language model.
+LANGUAGE_FOLDS, TOXICITY_FOLDS, MODEL_FOLDS = 5, 5, 7
 SEQUENCE_TOKENS, END_TOKEN = 1024, 2
 
 
@@ -107,3 +107,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = main_text.train(pages, "html", "page_id")
     texts = pages.select("page_id", "url", main_text.main_text(spark, trees, "html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labelled documents outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _fold("doc_id", TOXICITY_FOLDS) == 0
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    weights = toxicity.train(docs.join(labels.where(~held_out), "doc_id"), "text", "toxic", "doc_id")
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(spark, weights, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -27,14 +27,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _letters() -> np.ndarray:
-    """A random 64-bit number for each byte, capitals A-Z the same as small letters."""
+def _letters(folded: bool) -> np.ndarray:
+    """A random 64-bit number for each byte; capitals A-Z the same as small letters if ``folded``."""
     byte = np.arange(256, dtype=np.uint64)
-    byte[65:91] += 32
+    byte[65:91] += 32 if folded else 0
     return mixed((byte + np.uint64(1)) * _STEP)
 
 
-_LETTER = _letters()
+_FOLDED, _EXACT = _letters(True), _letters(False)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -43,24 +43,36 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of the texts, in order, and where each text's words start, with the total at the end.
+def word_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word of the texts begins and ends, and where each text's words start, with the total at the end.
 
-    Words are runs without ASCII white space, A-Z as small letters.  A word's
-    hash is a polynomial of its bytes, so all of them come from one running sum.
+    Words are runs without ASCII white space.
     """
-    n = len(data)
-    word = np.zeros(n + 2, bool)
+    word = np.zeros(len(data) + 2, bool)
     word[1:-1] = ~_SPACE[data]
-    edge = np.zeros(n + 1, bool)
+    edge = np.zeros(len(data) + 1, bool)
     edge[starts] = True
     first = np.flatnonzero(word[1:] & (~word[:-1] | edge))
     last = np.flatnonzero(word[:-1] & (~word[1:] | edge))
-    base = int(_STEP)
+    return first, last, np.searchsorted(first, starts)
+
+
+def span_hashes(data: np.ndarray, *ends: tuple[np.ndarray, np.ndarray], folded: bool = True) -> list[np.ndarray]:
+    """64-bit hashes of the bytes of each (first, last) range, A-Z as small letters if ``folded``.
+
+    A hash is a polynomial of its bytes, so all of them come from one running sum.
+    """
+    n, base = len(data), int(_STEP)
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_LETTER[data] * _powers(base, n), out=total[1:])
+    np.cumsum((_FOLDED if folded else _EXACT)[data] * _powers(base, n), out=total[1:])
     back = _powers(pow(base, -1, 1 << 64), n + 1)
-    return mixed((total[last] - total[first]) * back[first]), np.searchsorted(first, starts)
+    return [mixed((total[last] - total[first]) * back[first]) for first, last in ends]
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of the texts, in order, A-Z as small letters, and where each text's words start."""
+    first, last, own = word_spans(data, starts)
+    return span_hashes(data, (first, last))[0], own
 
 
 def slices(starts: np.ndarray, most: int = 1 << 21):
