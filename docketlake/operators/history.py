@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlake.operators.normalize import api_columns
@@ -39,3 +39,29 @@ def case_history(pages: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("valid_from"),
         F.lead("fetched_at").over(in_time).alias("valid_to"),
     )
+
+
+def _month_number(moment: str) -> Column:
+    return F.year(moment) * 12 + F.month(moment) - 1
+
+
+def volume_as_of(pages: DataFrame) -> DataFrame:
+    """Cases per court and year as known at the end of every month up to the last fetch: month_end, court, year, cases.
+
+    A version of a case counts from the month it was first fetched in until the
+    month in which a later one replaced it.  Instead of comparing versions with
+    months, each adds one in its first month and takes one away in the month of
+    its end; a running sum over these few changes gives every month's number.
+    """
+    versions = case_history(pages)
+    starts = versions.select("court", "year", _month_number("valid_from").alias("month"), F.lit(1).alias("change"))
+    ends = versions.where(F.col("valid_to").isNotNull()).select("court", "year", _month_number("valid_to").alias("month"), F.lit(-1).alias("change"))
+    changes = starts.unionByName(ends).groupBy("court", "year", "month").agg(F.sum("change").alias("change")).where("change <> 0")
+    last = pages.agg(F.max(_month_number("fetched_at"))).first()[0]
+    in_time = Window.partitionBy("court", "year").orderBy("month")
+    spans = changes.select(
+        "court", "year", "month", F.sum("change").over(in_time).alias("cases"), F.lead("month", 1, (last or 0) + 1).over(in_time).alias("next")
+    ).where("cases > 0")
+    month = F.explode(F.sequence("month", F.col("next") - 1)).alias("month")
+    first_day = F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1))
+    return spans.select("court", "year", "cases", month).select(F.last_day(first_day).alias("month_end"), "court", "year", "cases")

@@ -152,3 +152,8 @@ def feed_decade_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each API case, with the time it held."""
     return history.case_history(_pages(spark, data_dir))
+
+
+def volume_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per court and year as they were known at each month's end."""
+    return history.volume_as_of(_pages(spark, data_dir))

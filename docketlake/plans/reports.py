@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketlake.operators import courts, duplicates, quality, reports, sketches, trends
+from docketlake.operators import courts, duplicates, name_links, quality, reports, sketches, trends
 from docketlake.session import use_json_rules
 from docketlake.sources.bulk_archive import bulk_cases
 from docketlake.sources.tables import read_feed, read_table
@@ -180,3 +180,8 @@ def court_level_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.volume_cube(stored(spark, data_dir))
+
+
+def cross_feed_case_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Federal and state cases of nearly the same name, which share no identifiers."""
+    return name_links.linked_cases(spark, stored(spark, data_dir), ("federal", "state"))

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docketlake.operators import curation, quality, reports
+from docketlake.operators import curation, quality, reports, summary
 from docketlake.plans.ingest import fresh_database, ingest_api_pages, ingest_bulk_files
 from docketlake.operators.api_selection import listed_courts
-from docketlake.schema import PARTITION_COLUMNS, REPORT_NAMES, SQL_NAME, UNIFIED_COLUMNS, UNIFIED_SCHEMA
+from docketlake.schema import PARTITION_COLUMNS, REPORT_NAMES, SQL_NAME, UNIFIED_COLUMNS
 from docketlake.session import use_json_rules, work_dir
 from docketlake.sinks import files as S
+from docketlake.sinks.replacement import finish_replacements, replace_with_copy
 from docketlake.sources import api_pages as P
 from docketlake.sources import bulk_archive as B
 from docketlake.sources.dataset import conform, parquet_scan, path_exists
@@ -113,8 +114,8 @@ _STATUS_SCHEMA = T.StructType(
 )
 
 
-def export_reports(spark: SparkSession, df: DataFrame, out_dir: str, parallel: int = 4) -> DataFrame:
-    """Compute and export each report to ``<out_dir>/<name>``; one failure does not stop the others.
+def export_frames(spark: SparkSession, frames: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> DataFrame:
+    """Export each report to ``<out_dir>/<name>``; one failure does not stop the others.
 
     Reports are independent small aggregates, so up to ``parallel`` of them
     run as concurrent Spark jobs.  Returns (report, row_count, status, header,
@@ -131,12 +132,18 @@ def export_reports(spark: SparkSession, df: DataFrame, out_dir: str, parallel: i
         except Exception as error:
             return name, None, "failed", None, f"{type(error).__name__}: {error}"[:2000]
 
-    frames = report_frames(df)
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         results = list(pool.map(lambda item: export(*item), frames.items()))
     return spark.createDataFrame(results, _STATUS_SCHEMA)
 
 
+def export_reports(spark: SparkSession, df: DataFrame, out_dir: str) -> DataFrame:
+    """Compute the ten reports from one pass over the rows and export each; see :func:`export_frames`."""
+    path = f"{work_dir(spark, 'summary')}/rows"
+    summary.summarize(df).write.parquet(path)
+    return export_frames(spark, summary.reports_of(spark.read.parquet(path)), out_dir)
+
+
 def run_analytics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten reports over the stored rows, each exported to its own CSV."""
     out_dir = out_dir or work_dir(spark, "analytics")
@@ -228,17 +235,17 @@ def _in_partitions(df: DataFrame, parts: DataFrame) -> DataFrame:
     return df.join(renamed, cond, "left_semi")
 
 
-def upsert_rows(spark: SparkSession, updates: DataFrame, dataset: str, staging: str) -> DataFrame:
+def upsert_rows(spark: SparkSession, updates: DataFrame, dataset: str) -> DataFrame:
     """Merge unified rows into a stored dataset so each (source, case_id) holds one row, updates winning.
 
     No row replaces one with a NULL or '' case_id: of each such full row the
     dataset has as many copies as the side with more of them.  Only partitions that
     hold an updated key (before or after the update) or a key stored more than
-    once are rewritten: their merged rows are first written to ``staging``
-    (cutting the lineage to the files being replaced), then swapped in by a
-    dynamic partition overwrite.  Rerunning with the same updates changes
-    nothing.
+    once are rewritten, by way of a complete copy, so a stopped run loses
+    nothing: running it again finishes it.  Rerunning with the same updates
+    changes nothing.
     """
+    finish_replacements(spark, dataset, PARTITION_COLUMNS)
     target = parquet_scan(spark, dataset)
     keyed = F.coalesce(F.col("case_id").isNotNull() & (F.col("case_id") != ""), F.lit(False))
     every = conform(updates)
@@ -260,45 +267,17 @@ def upsert_rows(spark: SparkSession, updates: DataFrame, dataset: str, staging:
         .select("_w.*")
     )
     merged = winners.unionByName(in_touched.where(~keyed).select(*UNIFIED_COLUMNS)).unionByName(added)
-    merged.write.mode("errorifexists").parquet(staging)
-    rewritten = spark.read.parquet(staging)
-    # Listed before the swap: the list is computed from the files being replaced.
-    emptied = _anti_partitions(touched, rewritten.select(*PARTITION_COLUMNS).distinct()).collect()
-    S.replace_partitions(rewritten, dataset)
-    _empty_partitions(spark, dataset, emptied)
+    replace_with_copy(spark, merged, dataset, PARTITION_COLUMNS, touched=touched)
     return parquet_scan(spark, dataset)
 
 
-def _anti_partitions(parts: DataFrame, kept: DataFrame) -> DataFrame:
-    """Partitions of ``parts`` that ``kept`` does not hold, NULL matching NULL."""
-    renamed = kept.select(*[F.col(c).alias(f"_k_{c}") for c in PARTITION_COLUMNS])
-    cond = [parts[c].eqNullSafe(renamed[f"_k_{c}"]) for c in PARTITION_COLUMNS]
-    return parts.join(renamed, cond, "left_anti")
-
-
-def _empty_partitions(spark: SparkSession, dataset: str, emptied: list) -> None:
-    """Overwrite each listed (source, year, month) partition with no rows.
-
-    A dynamic partition overwrite only replaces partitions the new rows fall
-    in, so one whose every row moved elsewhere is overwritten here by its
-    folder, which also names NULL values.  These partitions are few: each held
-    only keys that an update moved away.
-    """
-    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    fields = [f for f in UNIFIED_SCHEMA.fields if f.name not in PARTITION_COLUMNS]
-    nothing = spark.createDataFrame([], T.StructType(fields))
-    for r in emptied:
-        folder = "/".join(names.getPartitionPathString(c, None if r[c] is None else str(r[c])) for c in PARTITION_COLUMNS)
-        nothing.write.mode("overwrite").parquet(f"{dataset}/{folder}")
-
-
 def upsert_case_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the API ingest's rows into a stored copy of case_metadata, one row per (source, case_id)."""
     out_dir = out_dir or work_dir(spark, "upsert")
     dataset = copy_to_dataset(stored(spark, data_dir), f"{out_dir}/dataset")
     courts = listed_courts(read_table(spark, data_dir, "feed_courts"))
     updates = ingest_api_pages(spark, read_feed(spark, data_dir, "api_pages"), courts, f"{out_dir}/api").rows
-    return upsert_rows(spark, updates, dataset, f"{out_dir}/staging/merge-1")
+    return upsert_rows(spark, updates, dataset)
 
 
 def publish_curated(spark: SparkSession, df: DataFrame, out_dir: str) -> DataFrame:

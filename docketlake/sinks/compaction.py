@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.schema import PARTITION_COLUMNS, UNIFIED_COLUMNS, UNIFIED_SCHEMA
-from docketlake.sources.dataset import path_exists
+from docketlake.sinks.replacement import SLICE, STAGING, finish_replacements, replace_with_copy
 
 SMALL_FILE = 128 << 20
 
-#: Folder in the dataset that holds merged copies until they are in place; readers skip it.
-STAGING = "_compaction"
-
 
 def partition_files(spark: SparkSession, dataset: str, small: int = SMALL_FILE) -> DataFrame:
     """Per partition: rows, data files, how many of them are small, and bytes."""
@@ -37,32 +34,6 @@ def _same_partition(left: DataFrame, right: DataFrame):
     return match
 
 
-def _put_in_place(spark: SparkSession, dataset: str, run: str) -> None:
-    """Replace the partitions a merged copy holds by it, one file a slice, and note that this is done."""
-    merged = spark.read.parquet(f"{dataset}/{STAGING}/{run}")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # given, so that many tiny files stay spread over tasks
-    (
-        merged.repartition(tasks, *PARTITION_COLUMNS, "slice").select(*UNIFIED_COLUMNS)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS).parquet(dataset)
-    )
-    spark.range(0).write.parquet(f"{dataset}/{STAGING}/{run}.done")
-
-
-def _unfinished(spark: SparkSession, dataset: str) -> list[str]:
-    """Complete merged copies that an earlier, stopped run did not finish putting in place."""
-    if not path_exists(spark, f"{dataset}/{STAGING}"):
-        return []
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{dataset}/{STAGING}")
-    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = {f.getPath().getName() for f in system.listStatus(path)}
-    return [
-        n for n in sorted(names)
-        if not n.endswith(".done") and not path_exists(spark, f"{dataset}/{STAGING}/{n}.done/_SUCCESS")
-        and path_exists(spark, f"{dataset}/{STAGING}/{n}/_SUCCESS")
-    ]
-
-
 def compact(spark: SparkSession, dataset: str, small: int = SMALL_FILE) -> DataFrame:
     """Merge small files in place, so that no partition holds more than one; the rows stay the same.
 
@@ -74,10 +45,8 @@ def compact(spark: SparkSession, dataset: str, small: int = SMALL_FILE) -> DataF
     files, each above the limit.  Returns, per partition, row_count,
     files_before and files_after.
     """
-    for run in _unfinished(spark, dataset):
-        _put_in_place(spark, dataset, run)
-    run = uuid.uuid4().hex
-    counts = f"{dataset}/{STAGING}/{run}.before.done"
+    finish_replacements(spark, dataset, PARTITION_COLUMNS)
+    counts = f"{dataset}/{STAGING}/{uuid.uuid4().hex}.before"
     partition_files(spark, dataset, small).write.parquet(counts)
     before = spark.read.parquet(counts)
     crowded = before.where("small_files > 1").withColumn(
@@ -88,10 +57,9 @@ def compact(spark: SparkSession, dataset: str, small: int = SMALL_FILE) -> DataF
             *UNIFIED_COLUMNS, F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
         )
         merged = stored.join(crowded, _same_partition(stored, crowded)).select(
-            *[stored[c] for c in UNIFIED_COLUMNS], F.pmod("place", "slices").alias("slice")
+            *[stored[c] for c in UNIFIED_COLUMNS], F.pmod("place", "slices").alias(SLICE)
         )
-        merged.write.parquet(f"{dataset}/{STAGING}/{run}")
-        _put_in_place(spark, dataset, run)
+        replace_with_copy(spark, merged, dataset, PARTITION_COLUMNS)
     after = partition_files(spark, dataset, small)
     return after.join(before, _same_partition(after, before)).select(
         *[after[c] for c in PARTITION_COLUMNS],

@@ -4,7 +4,7 @@ The latest-copy table is the state.  It is stored as Parquet partitioned by a
 hash bucket of (court, id).  Each micro-batch reduces its own records to the
 latest copy per key (a map-side combined aggregate), reads only the buckets
 those keys fall in, keeps the newer of stored and incoming copy per key, and
-swaps the merged buckets in with a dynamic partition overwrite.  Newer means a
+replaces the touched buckets by way of a complete copy.  Newer means a
 later fetched_at, then a larger page_id, then a later position; so the result
 does not depend on arrival order, and replaying a micro-batch is harmless.
 """
@@ -19,6 +19,7 @@ from docketlake.operators import api_selection as A
 from docketlake.operators import normalize as N
 from docketlake.schema import UNIFIED_COLUMNS, WINDOW_END, WINDOW_START
 from docketlake.session import use_json_rules
+from docketlake.sinks.replacement import finish_replacements, replace_with_copy
 from docketlake.sources import api_pages as P
 from docketlake.sources.dataset import path_exists
 from docketlake.sources.tables import arriving
@@ -67,7 +68,12 @@ class LatestStore:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*STORE_KEYS), F.lit(self.buckets)).cast("int")
 
-    def merge(self, candidates: DataFrame, epoch_id: int) -> None:
+    def _finish(self) -> None:
+        finish_replacements(self.spark, f"{self.path}/data", ["bucket"], f"{self.path}/staging")
+
+    def merge(self, candidates: DataFrame) -> None:
+        """Keep the newer of stored and incoming copy per key; a merge that was stopped is finished first."""
+        self._finish()
         data = f"{self.path}/data"
         incoming = candidates.withColumn("bucket", self._bucket())
         merged = incoming
@@ -76,18 +82,11 @@ class LatestStore:
             touched = incoming.select("bucket").distinct()
             old = current.join(touched, "bucket", "left_semi")
             merged = _latest_in(old.unionByName(incoming).drop("bucket")).withColumn("bucket", self._bucket())
-        staging = f"{self.path}/staging/epoch={epoch_id}"
-        merged.write.mode("overwrite").parquet(staging)
-        (
-            self.spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(data)
-        )
+        replace_with_copy(self.spark, merged, data, ["bucket"], f"{self.path}/staging")
 
     def read(self) -> DataFrame:
         """The stored latest copies; empty (with the store's columns) before the first merge."""
+        self._finish()
         data = f"{self.path}/data"
         if not path_exists(self.spark, data):
             return batch_candidates(self.spark.createDataFrame([], PAGE_SCHEMA), None)
@@ -116,7 +115,7 @@ def run_latest_stream(
         .parquet(arriving(path))
     )
     query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: store.merge(batch_candidates(df, courts), epoch))
+        stream.writeStream.foreachBatch(lambda df, _: store.merge(batch_candidates(df, courts)))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()

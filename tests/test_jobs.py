@@ -132,8 +132,7 @@ def test_upsert_case_metadata(spark, data_dir, scratch_dir):
         if r[0] not in (None, ""):
             assert by_key[(r[7], r[0])] in {tuple(u) for u in updates if (u[7], u[0]) == (r[7], r[0])}
     # Rerunning with the same updates changes nothing.
-    again = storage.upsert_rows(spark, spark.createDataFrame(updates, reports.stored(spark, data_dir).schema),
-                                f"{scratch_dir}/dataset", f"{scratch_dir}/staging/merge-2")
+    again = storage.upsert_rows(spark, spark.createDataFrame(updates, reports.stored(spark, data_dir).schema), f"{scratch_dir}/dataset")
     assert_same_rows(spark_rows(again), rows)
 
 
@@ -247,11 +246,11 @@ def test_upsert_empties_a_partition_whose_rows_all_moved(spark, scratch_dir):
     dataset = f"{scratch_dir}/dataset"
     S.append_partitioned(spark.createDataFrame(target, schema), dataset)
     updates = spark.createDataFrame([("k1", "c", "state", "1851-02", "1851-02", "new", 1, "cap", 1851, 2)], schema)
-    got = storage.upsert_rows(spark, updates, dataset, f"{scratch_dir}/staging")
+    got = storage.upsert_rows(spark, updates, dataset)
     rows = spark_rows(got)
     assert sorted(r[0] for r in rows) == ["", "k1", "k2"]
     assert [r for r in rows if r[0] == "k1"] == [("k1", "c", "state", "1851-02", "1851-02", "new", 1, "cap", 1851, 2)]
-    again = storage.upsert_rows(spark, updates, dataset, f"{scratch_dir}/staging-2")
+    again = storage.upsert_rows(spark, updates, dataset)
     assert_same_rows(spark_rows(again), rows)
 
 

@@ -77,8 +77,12 @@ def test_ingests_repeat_into_one_dataset_and_table_and_report(spark, small_dir,
 
 
 def test_a_failing_report_leaves_the_others(spark, small_dir, scratch_dir, monkeypatch):
-    broken = lambda df: df.select(F.raise_error(F.lit("no figures")).alias("x"))
-    monkeypatch.setattr(storage.reports, "by_year", broken)
+    whole = storage.summary.reports_of
+
+    def broken(rows):
+        return whole(rows) | {"by_year": rows.select(F.raise_error(F.lit("no figures")).alias("x"))}
+
+    monkeypatch.setattr(storage.summary, "reports_of", broken)
     got = {r.report: r.written for r in storage.report_export(spark, small_dir, scratch_dir).collect()}
     assert len(got) == 10 and [name for name, written in got.items() if not written] == ["by_year"]
 
@@ -94,7 +98,7 @@ def test_upsert_empties_a_partition_without_year(spark, scratch_dir):
     storage.copy_to_dataset(spark.createDataFrame(rows, UNIFIED_SCHEMA), f"{scratch_dir}/d")
     updates = spark.createDataFrame([row("1", 2021), row(None, 2020), row(None, 2020), row("", None)], UNIFIED_SCHEMA)
     for run in (1, 2):
-        got = storage.upsert_rows(spark, updates, f"{scratch_dir}/d", f"{scratch_dir}/s{run}")
+        got = storage.upsert_rows(spark, updates, f"{scratch_dir}/d")
         want = [row("1", 2021), row("2", 2020), row(None, 2020), row(None, 2020), row("", None)]
         assert_same_rows(spark_rows(got), want)
 

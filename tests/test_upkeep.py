@@ -19,6 +19,7 @@ from docketlake.sinks import compaction, files
 from docketlake.sources import disk
 from docketlake.sources.api_pages import page_records
 from docketlake.sources.raw_archive import without_twins, written_archives
+from docketlake.streaming.api_stream import LatestStore
 from helpers import assert_same_rows, spark_rows
 
 PAGES = "page_id long, court string, fetch_run string, page_no int, fetched_at timestamp_ntz, body string"
@@ -86,14 +87,41 @@ def test_compaction_keeps_rows_and_finishes_a_stopped_run(spark, scratch_dir):
     found = {r.year: (r.row_count, r.files_after) for r in compaction.compact(spark, dataset).collect()}
     assert found == {None: (40, 1), 1850: (40, 1)}
     assert Counter(map(tuple, files.read_dataset(spark, dataset).collect())) == expected
-    (done,) = [f for f in os.listdir(f"{dataset}/_compaction") if len(f) == 32]
-    os.rename(f"{dataset}/_compaction/{done}.done", f"{scratch_dir}/mark")  # as if stopped while files were replaced:
+    (done,) = [f for f in os.listdir(f"{dataset}/_staged") if len(f) == 32]
+    os.rename(f"{dataset}/_staged/{done}.done", f"{scratch_dir}/mark")  # as if stopped while files were replaced:
     spark.createDataFrame([], "case_id string").write.mode("overwrite").parquet(f"{dataset}/source=cap/year=1850/month=1")
     assert files.read_dataset(spark, dataset).count() == 40
     assert all(r.files_before == r.files_after == 1 for r in compaction.compact(spark, dataset).collect())
     assert Counter(map(tuple, files.read_dataset(spark, dataset).collect())) == expected
 
 
+def _stop_half_way(staging, lost, away):
+    """Leave a dataset as a run does that is stopped while it replaces folders: one is gone, the note is missing."""
+    marks = sorted((f for f in os.listdir(staging) if f.endswith(".done")), key=lambda f: os.path.getmtime(f"{staging}/{f}"))
+    os.makedirs(away)
+    os.rename(f"{staging}/{marks[-1]}", f"{away}/mark")
+    os.rename(lost, f"{away}/lost")
+
+
+def test_a_stopped_merge_of_latest_copies_loses_nothing(spark, scratch_dir):
+    store = LatestStore(spark, f"{scratch_dir}/latest", buckets=2)
+    batch = spark.range(30).selectExpr("'c' AS court", "id", "1 AS fetched_at", "id AS page_id", "0 AS position", "'old' AS case_name")
+    store.merge(batch)
+    store.merge(batch.where("id < 9").selectExpr("court", "id", "2 AS fetched_at", "page_id", "position", "'new' AS case_name"))
+    _stop_half_way(f"{scratch_dir}/latest/staging", f"{scratch_dir}/latest/data/bucket=1", f"{scratch_dir}/away")
+    assert Counter(r.case_name for r in store.read().collect()) == {"old": 21, "new": 9}
+
+
+def test_a_stopped_upsert_is_finished_by_the_next(spark, scratch_dir):
+    row = lambda i, year, name="n": (str(i), "c", "state", None, None, name, 1, "cap", year, 1)
+    dataset = storage.copy_to_dataset(spark.createDataFrame([row(i, 1850 + i % 3) for i in range(12)], UNIFIED_SCHEMA), f"{scratch_dir}/d")
+    updates = spark.createDataFrame([row(0, 1851, "x"), row(1, 1851, "x")], UNIFIED_SCHEMA)
+    storage.upsert_rows(spark, updates, dataset)
+    _stop_half_way(f"{dataset}/_staged", f"{dataset}/source=cap/year=1851", f"{scratch_dir}/away")
+    expected = [row(0, 1851, "x"), row(1, 1851, "x"), *(row(i, 1850 + i % 3) for i in range(2, 12))]
+    assert_same_rows(spark_rows(storage.upsert_rows(spark, updates, dataset)), expected)
+
+
 def test_archives_read_back_in_order_and_twins_count_once(spark, scratch_dir):
     texts = [f'{{"id": {i // 2}}}' for i in range(300)]
     records = spark.createDataFrame([(t,) for t in texts], "record string").coalesce(2)
