@@ -127,15 +127,15 @@ def build_trees(texts: dict[str, list[bytes]], least_uses: int = 24) -> ContextT
     return ContextTrees(languages, symbols, size, contexts, bits)
 
 
-def train(labelled: DataFrame, text: str, language: str, key: str, sample: int = 400, least_uses: int = 24) -> ContextTrees:
+def train(labelled: DataFrame, text: str, language: str, key: str, sample: int = 400, least_uses: int = 24) -> ContextTrees | None:
     """Fit trees on about ``sample`` whole texts of each language, chosen by a hash of ``key``.
 
-    Rows without text or language teach nothing; with none left there is nothing to tell apart, an error.
+    Rows without text or language teach nothing; with none left there are no trees (None).
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
     shares = {r[0]: min(1.0, sample / r[1]) for r in rows.groupBy(language).count().collect()}
     if not shares:
-        raise ValueError("no labelled text to learn a language from")
+        return None
     place = F.pmod(F.xxhash64(key), F.lit(1 << 30))
     chosen = F.lit(False)
     for value, share in shares.items():
@@ -148,11 +148,16 @@ def train(labelled: DataFrame, text: str, language: str, key: str, sample: int =
     return build_trees(texts, least_uses)
 
 
-def identify(spark: SparkSession, trees: ContextTrees, text: str | Column) -> Column:
+def identify(spark: SparkSession, trees: ContextTrees | None, text: str | Column) -> Column:
     """A struct column: ``language``, ``score`` (its probability, from the code lengths) and ``bits_per_symbol``.
 
-    A null text or one without a letter is ``und`` with score 0 and no bits.
+    A null text or one without a letter is ``und`` with score 0 and no bits, as
+    is every text if there are no trees.  Texts are coded whole, a slice at a
+    time, so very long ones need no more memory.
     """
+    none = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits_per_symbol"))
+    if trees is None:
+        return none
     shared = spark.sparkContext.broadcast(trees)
 
     @F.arrow_udf(RESULT)
@@ -169,6 +174,5 @@ def identify(spark: SparkSession, trees: ContextTrees, text: str | Column) -> Co
         )
 
     column = F.col(text) if isinstance(text, str) else text
-    none = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits_per_symbol"))
     has_letter = F.coalesce(column.rlike(r"\p{L}"), F.lit(False))
     return F.when(has_letter, longest_match.asNondeterministic()(column)).otherwise(none)

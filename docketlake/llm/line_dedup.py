@@ -48,7 +48,7 @@ def boilerplate(pages: DataFrame, host: str, text: str, ratio: float, least_page
 
 
 def drop_boilerplate(
-    spark: SparkSession, pages: DataFrame, host: str, text: str, ratio: float = 0.08, least_pages: int = 5
+    spark: SparkSession, pages: DataFrame, host: str, text: str, ratio: float = 0.08, least_pages: int = 2
 ) -> DataFrame:
     """``pages`` with boilerplate lines cut from ``text``, and ``lines_dropped``, how many were cut.
 

@@ -8,8 +8,9 @@ root, elements are outside the article, then in it, then possibly cut out of it
 again, and never the other way, so no element contradicts its ancestors.
 
 The trees learn from pages that mark their article with the ``article`` or
-``main`` tag.  Each is also shown with that tag taken away and with foreign
-blocks put into the article, so that the trees do not rely on the tag alone.
+``main`` tag.  Each is also shown with that tag taken away, with foreign blocks
+put into the article, which are not part of it, and with captions, author lines
+and the like, which are, so that the trees do not rely on the tag alone.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from docketlake.llm.boosting import BoostedTrees, fit
 
 #: Tags whose content is never shown as text.
-HIDDEN = frozenset("head script style noscript template svg math iframe object canvas audio video textarea select option button".split())
+HIDDEN = frozenset("head script style noscript template svg iframe object canvas audio video textarea select option button".split())
 #: Tags without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags of page parts around an article.
@@ -37,11 +38,15 @@ INLINE = frozenset(
 )
 #: Words in class, id and role attributes of page parts around an article.
 AROUND_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert author banner bar breadcrumb breadcrumbs byline caption comment comments
-    consent cookie cookies copyright disclaimer discussion disqus feedback footer form gdpr header login menu meta modal nav
-    navbar navigation newsletter notice notification pager pagination popup privacy promo promotion rating recommended related
-    replies reply reviews search share sharing sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar
-    warning widget""".split()
+    """ad ads advert advertisement adverts alert banner bar breadcrumb breadcrumbs comment comments consent cookie cookies
+    copyright disclaimer discussion disqus feedback footer form gdpr header login menu modal nav navbar navigation newsletter
+    notice notification pager pagination popup privacy promo promotion recommended related replies reply search share sharing
+    sidebar signup skip social sponsor sponsored subscribe teaser toolbar warning widget""".split()
+)
+#: Short parts that articles have besides their paragraphs; training pages show them as text to keep.
+OWN_PARTS = (
+    ("p", "author"), ("p", "byline"), ("figcaption", "caption"), ("p", "tags"), ("div", "article-meta"), ("ul", "facts"),
+    ("section", "reviews"), ("span", "date"), ("table", "figures"), ("math", "formula"), ("div", "x"), ("p", "x"),
 )
 #: Words in the same attributes of articles.
 ARTICLE_WORDS = frozenset("article articlebody body content entry main post story text".split())
@@ -216,8 +221,14 @@ def _lessons(html: str, foreign: str, rng: random.Random) -> list[str]:
     words, tags = sorted(AROUND_WORDS), sorted(AROUND)
 
     def block(_: re.Match) -> str:
-        if rng.random() > 0.3:
+        chance = rng.random()
+        if chance > 0.5:
             return "</p>"
+        if chance > 0.3:
+            tag, name = rng.choice(OWN_PARTS)
+            text = " ".join(foreign.split()[: rng.randrange(1, 30)])
+            text = text if chance > 0.36 else f"<a href=x>{text}</a>"
+            return f'</p><{tag} class="{name}" {_MARK}="in">{text}</{tag}>'
         tag, name = rng.choice([("div", rng.choice(words)), ("section", rng.choice(words)), (rng.choice(tags), "x")])
         return f'</p><{tag} class="{name}" {_MARK}="out"><p>{foreign}</p></{tag}>'
 
@@ -226,14 +237,10 @@ def _lessons(html: str, foreign: str, rng: random.Random) -> list[str]:
     return [marked, filled, plain(filled), plain(marked)]
 
 
-def train(pages: DataFrame, html: str, key: str, sample: int = 400) -> BoostedTrees:
-    """Fit the trees on about ``sample`` pages that mark their article, chosen by a hash of ``key``."""
-    marked = pages.where(F.col(html).rlike("(?i)<(article|main)[ >]"))
-    share = min(1.0, sample / max(marked.count(), 1))
-    chosen = marked.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
-    texts = sorted(r[0] for r in chosen.select(html).toLocalIterator())
+def fit_pages(texts: list[str]) -> BoostedTrees:
+    """Trees from pages that mark their article; without any, all shown text counts as the article."""
     if not texts:
-        raise ValueError("no page marks its article")
+        return BoostedTrees(np.zeros((0, 1), np.int64), np.zeros((0, 1)), np.zeros((0, 2)), 1.0)
     rng, x, y = random.Random(1), [], []
     for text in texts:
         other = rng.choice(texts)
@@ -254,6 +261,14 @@ def train(pages: DataFrame, html: str, key: str, sample: int = 400) -> BoostedTr
     return fit(np.concatenate(x), np.concatenate(y))
 
 
+def train(pages: DataFrame, html: str, key: str, sample: int = 400) -> BoostedTrees:
+    """Fit the trees on about ``sample`` pages that mark their article, chosen by a hash of ``key``."""
+    marked = pages.where(F.col(html).rlike("(?i)<(article|main)[ >]"))
+    share = min(1.0, sample / max(marked.count(), 1))
+    chosen = marked.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
+    return fit_pages(sorted(r[0] for r in chosen.select(html).toLocalIterator()))
+
+
 def main_text(spark: SparkSession, trees: BoostedTrees, html: str) -> Column:
     """The main text of the pages in a column; empty where there is none, null counts as an empty page."""
     shared = spark.sparkContext.broadcast(trees)

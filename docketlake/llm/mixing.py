@@ -18,7 +18,7 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlake.operators.ranking import number_within
+from docketlake.llm.ranking import number_within
 
 
 def quotas(weights: dict, period: int) -> dict:

@@ -176,6 +176,8 @@ class Trie:
         A code joins the places of context and word; it is -1 if either the
         context or the token's sequence on the last level isn't in the trie.
         """
+        if self.bits > 32 or int(max(level.offsets[-1] for level in levels)) >> (63 - self.bits):
+            raise OverflowError("the trie has more entries than its codes can number; raise the least count")
         none = (1 << self.bits) - 1
         starts = np.concatenate([[True], tokens[:-1] == END])
         found, back = np.unique(tokens.view(np.int64), return_inverse=True)
@@ -292,11 +294,11 @@ def score(spark: SparkSession, docs: DataFrame, training: DataFrame, key: str, t
                             pa.array(np.searchsorted(unknown, first), pa.int32()), pa.array(codes[unknown].view(np.int64))
                         ),
                     ],
-                    [key, "n_tokens", "n_known", "base_score", "score", "rare"],
+                    ["key", "n_tokens", "n_known", "base_score", "score", "rare"],
                 )
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    schema = f"key {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
     scored = docs.select(key, text).mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id())
     scored.write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
@@ -304,7 +306,7 @@ def score(spark: SparkSession, docs: DataFrame, training: DataFrame, key: str, t
     added = missing.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"))
     gain = F.coalesce("gain", F.lit(0.0))
     return scored.join(added, "row", "left").select(
-        key,
+        F.col("key").alias(key),
         "n_tokens",
         (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(trie.tokens).cast("long").alias("train_tokens"),

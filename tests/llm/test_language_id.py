@@ -78,3 +78,9 @@ def test_held_out_texts_are_told_and_odd_ones_are_unknown(spark):
     assert len(got) == 34 and all(r.f.language == r.score for r in got)
     assert all(0 <= r.f.score <= 1 for r in got)
     assert df.limit(0).select(L.identify(spark, trees, "body")).count() == 0
+
+
+def test_without_labelled_texts_all_are_unknown(spark):
+    df = spark.createDataFrame([(1, "ola", None)], "id long, body string, l string")
+    trees = L.train(df, "body", "l", "id")
+    assert trees is None and tuple(df.select(L.identify(spark, trees, "body").alias("f")).first().f) == ("und", 0.0, None)

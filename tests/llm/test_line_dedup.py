@@ -27,3 +27,10 @@ def test_lines_common_on_a_host_go_and_all_rows_stay(spark):
     assert got.columns == ["host", "body", "_n", "lines_dropped"]
     assert sorted(((r.host, r.body, r.lines_dropped) for r in got.collect()), key=repr) == _plain(rows, 0.3, 3)
     assert drop_boilerplate(spark, df.limit(0), "host", "body").count() == 0
+
+
+def test_a_small_host_loses_its_menu(spark):
+    rows = [("s", f"Menu\nstory {i}\nImprint") for i in range(4)] + [("t", "Menu\nonly page")]
+    got = drop_boilerplate(spark, spark.createDataFrame(rows, "host string, body string"), "host", "body").collect()
+    assert sorted((r.host, r.body, r.lines_dropped) for r in got) == _plain(rows, 0.08, 2)
+    assert sum(r.lines_dropped for r in got) == 8

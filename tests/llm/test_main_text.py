@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -42,6 +43,48 @@ def test_articles_come_out_whole_on_pages_of_other_makes(spark):
     assert [r[0] for r in rows.select(main_text.main_text(spark, trees, "html")).collect()] == [want] * 2
 
 
+KEPT = [
+    '<p class="author">By {}</p>', '<figure><figcaption class="caption">{}</figcaption></figure>', '<p class="tags">{}</p>',
+    '<div class="article-meta">{}</div>', '<section class="reviews"><p>{} The court liked it, and so did we.</p></section>',
+    "<math><mi>{}</mi></math>", "<ul><li>{}<li>second</ul>", "<table><tr><td>{}<td>5</table>", "<p><a href=/x>{}</a></p>",
+]
+CUT = [
+    '<div class="ad">{}</div>', "<aside>{}</aside>", '<div class="comments"><p>{} I think, that it is wrong.</p></div>', "<form>{}<input></form>",
+    '<div class="cookie-notice">{}</div>', "<nav><a href=/1>{}</a></nav>", '<div class="sidebar"><p>{}</p></div>', "<script>{}</script>",
+]
+
+
+def test_an_article_keeps_its_own_parts_and_loses_foreign_ones():
+    rng = random.Random(21)
+    prose = lambda: "".join(f"<p>{_prose(rng, 30)}</p>" for _ in range(3))
+    trees = main_text.fit_pages([_page(rng, "article", prose()) for _ in range(80)])
+    for tag in ("article", "div"):
+        for block, stays in [(b, True) for b in KEPT] + [(b, False) for b in CUT]:
+            (got,) = main_text.article_texts([_page(rng, tag, prose() + block.format("Zebra") + prose())], trees)
+            assert ("Zebra" in got) == stays, (tag, block)
+
+
+def test_without_marked_pages_all_shown_text_is_kept(spark):
+    df = spark.createDataFrame([(1, "<p>a<script>b</script><p>c"), (1, "<p>a<script>b</script><p>c"), (2, None)], "id long, html string")
+    for rows in (df, df.limit(0)):
+        trees = main_text.train(rows, "html", "id")
+        assert sorted(r[0] for r in rows.select(main_text.main_text(spark, trees, "html")).collect()) == ["", "a c", "a c"][: 3 * (rows is df)]
+
+
+def test_choices_are_the_best_of_all_consistent_ones():
+    rng = random.Random(22)
+    page = main_text._Page("")
+    for _ in range(30):
+        page.parents = [-1, *(rng.randrange(i) for i in range(1, 8))]
+        odds, best = [rng.uniform(-2, 2) for _ in page.parents], []
+        for states in itertools.product(range(3), repeat=7):  # outside, in the article, cut out of it
+            path = [0, *states]
+            steps = [(path[up], path[i]) for i, up in enumerate(page.parents) if i]
+            if all(a <= b and (a, b) != (0, 2) for a, b in steps):
+                best.append((sum(x if s == 1 else -x for x, s in zip(odds[1:], states, strict=True)), [s == 1 for s in path]))
+        assert main_text._in_article(page, [False] * 8, odds) == max(best)[1]
+
+
 def test_choices_never_contradict_an_ancestor():
     rng = random.Random(15)
     page = main_text._Page("<div>" * 0)
