@@ -45,7 +45,9 @@ def rank_by_id(records: DataFrame, cap: int, salt_buckets: int = 16) -> DataFram
     Records without an integer id come after all others.  A court may hold a
     large share of the feed, so the top ``cap`` are first taken per (court,
     salt) and only those candidates are ranked per court: no task ever sorts
-    more than ``salt_buckets * cap`` rows of one court.
+    more than ``salt_buckets * cap`` rows of one court.  The session's
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` is raised to ``cap`` if it
+    is lower and stays so for later queries.
     """
     spark, limit = records.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold"
     if int(spark.conf.get(limit)) < cap:

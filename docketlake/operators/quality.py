@@ -118,42 +118,28 @@ def completeness_by_source(df: DataFrame) -> DataFrame:
 def basic_summary(df: DataFrame) -> DataFrame:
     """(metric, key, value) rows: total, per source, per jurisdiction, year range, distinct courts.
 
-    The totals come from a plain aggregate, so an empty table still reports
-    total_records 0 and courts_represented 0.  The per-value counts come from
-    one grouping-sets aggregate over source and jurisdiction.
+    The rows are read once, down to one per source, jurisdiction and court;
+    each of these then counts towards the total, its source and its
+    jurisdiction.  An empty table still reports no records and no courts.
     """
-    has = set(df.columns)
-    totals = df.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        (F.min(F.col("year").try_cast("bigint")) if "year" in has else F.lit(None).cast("bigint")).alias("year_min"),
-        (F.max(F.col("year").try_cast("bigint")) if "year" in has else F.lit(None).cast("bigint")).alias("year_max"),
-        (F.countDistinct("court") if "court" in has else F.lit(None).cast("bigint")).alias("courts_represented"),
+    present = {c: F.col(c) if c in df.columns else F.lit(None).cast("string") for c in ("source", "jurisdiction", "court")}
+    year = F.col("year").try_cast("bigint") if "year" in df.columns else F.lit(None).cast("bigint")
+    few = df.groupBy(*(c.alias(name) for name, c in present.items())).agg(
+        F.count(F.lit(1)).alias("n"), F.min(year).alias("first"), F.max(year).alias("last")
     )
-    metrics = ["total_records", "year_min", "year_max"] + (["courts_represented"] if "court" in has else [])
-    rows = (
-        totals.select(
-            F.explode(
-                F.array(
-                    *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("value")) for m in metrics]
-                )
-            ).alias("_e")
-        )
-        .select(
-            F.col("_e.metric").alias("metric"),
-            F.lit(None).cast("string").alias("key"),
-            F.col("_e.value").alias("value"),
-        )
-        .where(F.col("value").isNotNull())
+    nothing = df.sparkSession.range(1).select(*(F.lit(None).cast(t).alias(c) for c, t in few.dtypes))
+    parts = F.array(*(F.struct(F.lit(m).alias("part"), k.alias("key")) for m, k in (
+        ("total", F.lit(None).cast("string")), ("source", F.col("source")), ("jurisdiction", F.col("jurisdiction"))
+    )))
+    counted = few.unionByName(nothing).select("court", "n", "first", "last", F.inline(parts)).groupBy("part", "key").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.min("first").alias("first"), F.max("last").alias("last"), F.countDistinct("court").alias("courts")
+    )
+    totals = [("total_records", "n"), ("year_min", "first"), ("year_max", "last")] + [("courts_represented", "courts")] * ("court" in df.columns)
+    whole = F.array(*(F.struct(F.lit(m).alias("metric"), F.col(c).alias("value")) for m, c in totals))
+    own = F.array(F.struct(F.col("part").alias("metric"), F.when(F.col("key").isNotNull(), F.col("n")).alias("value")))
+    return counted.select("key", F.inline(F.when(F.col("part") == "total", whole).otherwise(own))).select("metric", "key", "value").where(
+        F.col("value").isNotNull()
     )
-    for dim in ("source", "jurisdiction"):
-        if dim in has:
-            rows = rows.unionByName(
-                df.where(F.col(dim).isNotNull())
-                .groupBy(dim)
-                .agg(F.count(F.lit(1)).alias("value"))
-                .select(F.lit(dim).alias("metric"), F.col(dim).alias("key"), "value")
-            )
-    return rows
 
 
 def year_month_extract(df: DataFrame) -> DataFrame:

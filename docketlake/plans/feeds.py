@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.operators import api_selection as A
-from docketlake.operators import clusters, history, normalize, profile, reports
+from docketlake.operators import clusters, history, normalize, profile, reports, structure
 from docketlake.session import use_json_rules
 from docketlake.sources import api_pages as P
 from docketlake.sources import bulk_archive as B
@@ -44,7 +44,8 @@ def api_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_window_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the listed courts in the default filing window, capped per court by id."""
     courts = A.listed_courts(read_table(spark, data_dir, "feed_courts"))
-    return A.api_window_select(api_records(spark, data_dir), courts)
+    pages = A.keep_courts(_pages(spark, data_dir), courts)  # before their bodies are parsed
+    return A.api_window_select(P.page_records(pages), courts)
 
 
 def api_record_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +158,10 @@ def case_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per court and year as they were known at each month's end."""
     return history.volume_as_of(_pages(spark, data_dir))
+
+
+def nested_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What appeared, vanished or changed type in the archived records from one ingest to the next, at any depth."""
+    use_json_rules(spark)
+    lines = R.parsed_lines(read_feed(spark, data_dir, "archive_lines"))
+    return structure.nested_schema_drift(lines.where((F.col("status") == "ok") & F.col("feed").isNotNull()))

@@ -97,7 +97,7 @@ def select_api_records(
 
 def empty_pages(pages: DataFrame) -> DataFrame:
     """Pages that give no records, with the reason."""
-    doc = J.parse(F.col("body"))
+    doc = F.col("doc")
     results = J.field(doc, "results")
     reason = (
         F.when(doc.isNull(), F.lit("body does not parse"))
@@ -106,7 +106,7 @@ def empty_pages(pages: DataFrame) -> DataFrame:
         .when(J.as_array(results).isNull(), F.lit("results is not an array"))
         .when(F.size(J.as_array(results)) == 0, F.lit(EMPTY_RESULTS))
     )
-    return pages.select("page_id", "court", "fetch_run", "page_no", reason.alias("reason")).where(
+    return P.parsed_pages(pages).select("page_id", "court", "fetch_run", "page_no", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
 
@@ -177,7 +177,8 @@ def ingest_api_pages(
     moment = ingested_at or _dt.datetime.now()
     dataset = dataset or f"{out_dir}/dataset"
     run = _run_name(moment)
-    chosen = select_api_records(P.page_records(pages), courts, **selection)
+    # Pages of other courts go before they are parsed.
+    chosen = select_api_records(P.page_records(A.keep_courts(pages, courts)), courts, **selection)
     staged = _stage(
         spark,
         chosen.select(

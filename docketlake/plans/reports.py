@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketlake.operators import courts, duplicates, name_links, quality, reports, sketches, trends
+from docketlake.operators import breaks, case_types, courts, duplicates, name_links, quality, reports, sketches, trends
 from docketlake.session import use_json_rules
 from docketlake.sources.bulk_archive import bulk_cases
 from docketlake.sources.tables import read_feed, read_table
@@ -185,3 +185,13 @@ def volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_feed_case_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Federal and state cases of nearly the same name, which share no identifiers."""
     return name_links.linked_cases(spark, stored(spark, data_dir), ("federal", "state"))
+
+
+def case_type_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases, documents and share per jurisdiction, decade and type of case."""
+    return case_types.case_type_volume(stored(spark, data_dir))
+
+
+def volume_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years in which each named court's yearly volume moved to a new level."""
+    return breaks.volume_breaks(stored(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docketlake.operators import curation, quality, reports, summary
+from docketlake.operators.difference import difference
 from docketlake.plans.ingest import fresh_database, ingest_api_pages, ingest_bulk_files
 from docketlake.operators.api_selection import listed_courts
 from docketlake.schema import PARTITION_COLUMNS, REPORT_NAMES, SQL_NAME, UNIFIED_COLUMNS
@@ -293,3 +294,15 @@ def publish_curated(spark: SparkSession, df: DataFrame, out_dir: str) -> DataFra
 def curate_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored rows as consumers are promised them, each with the columns that break a constraint."""
     return publish_curated(spark, stored(spark, data_dir), out_dir or work_dir(spark, "curated"))
+
+
+def diff_datasets(spark: SparkSession, before: str, after: str) -> DataFrame:
+    """The rows that two stored datasets don't share, with their copies in each."""
+    return difference(parquet_scan(spark, before), parquet_scan(spark, after))
+
+
+def dataset_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What curation changes: the stored rows against those it publishes."""
+    out_dir = out_dir or work_dir(spark, "difference")
+    publish_curated(spark, stored(spark, data_dir), out_dir)
+    return diff_datasets(spark, table_path(data_dir, "case_metadata"), f"{out_dir}/dataset")

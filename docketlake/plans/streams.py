@@ -15,6 +15,7 @@ from docketlake.operators.api_selection import listed_courts
 from docketlake.session import work_dir
 from docketlake.sources.tables import read_table, table_path
 from docketlake.streaming import api_stream, bulk_stream, late_pages
+from docketlake.streaming import unfollowed_pages as U
 
 
 def stream_api_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -44,3 +45,10 @@ def stream_late_pages(spark: SparkSession, data_dir: str, state_dir: str | None
     state_dir = state_dir or work_dir(spark, "stream-late")
     late_pages.run_page_log(spark, table_path(data_dir, "api_pages"), state_dir)
     return late_pages.stream_late_page_flags(spark, state_dir)
+
+
+def stream_unfollowed_pages(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Saved pages that name a next page which did not arrive within two hours."""
+    state_dir = state_dir or work_dir(spark, "stream-next")
+    U.run_next_log(spark, table_path(data_dir, "api_pages"), state_dir)
+    return U.unfollowed_pages(spark.read.parquet(f"{state_dir}/next_log"))

@@ -31,14 +31,12 @@ def page_records(pages: DataFrame) -> DataFrame:
     each under its own page_id.  Columns: page_id, court, fetch_run,
     fetched_at, position (0-based), rec.
     """
-    doc = J.parse(F.col("body"))
-    results = J.as_array(J.field(doc, "results"))
-    return pages.select(
+    return parsed_pages(pages).select(
         "page_id",
         "court",
         "fetch_run",
         "fetched_at",
-        F.posexplode(results).alias("position", "rec"),
+        F.posexplode(J.as_array(J.field(F.col("doc"), "results"))).alias("position", "rec"),
     ).withColumn("position", F.col("position").cast("int"))
 
 

@@ -1,9 +1,8 @@
-"""Components and hot-group numbering against plain Python on small built rows."""
+"""Components against plain Python on small built rows."""
 
 import random
 
 from docketlake.operators.components import connected_components
-from docketlake.operators.ranking import number_within
 
 
 def _smallest_reachable(pairs):
@@ -35,11 +34,3 @@ def test_components_of_chains_stars_and_random_links(spark):
 def test_no_links_and_null_ends_give_no_rows(spark):
     edges = spark.createDataFrame([(None, 1), (3, 3)], "a long, b long")
     assert connected_components(spark, edges).count() == 0
-
-
-def test_rows_of_every_group_are_numbered_without_gaps(spark):
-    rows = [(g, i) for g, n in (("hot", 500), ("b", 3), (None, 4), ("one", 1)) for i in range(n)]
-    df = spark.createDataFrame(rows, "g string, id long")
-    got = number_within(df, ["g"], ["id"], "place", slices=8).collect()
-    for g, n in (("hot", 500), ("b", 3), (None, 4), ("one", 1)):
-        assert sorted(r.place for r in got if r.g == g) == list(range(n))

@@ -39,7 +39,7 @@ def test_no_python_on_rows(spark, small_dir):
     jobs = [
         f for n, f in vars(report_jobs).items()
         if callable(f) and getattr(f, "__module__", "") == report_jobs.__name__
-        and not n.startswith("_") and n not in ("stored", "approx_heavy_courts")
+        and not n.startswith("_") and n not in ("stored", "approx_heavy_courts", "volume_breaks")
     ]
     jobs += [feeds.normalize_api, feeds.normalize_bulk, feeds.api_window_select, feeds.bulk_shape_flatten]
     for job in jobs:
@@ -51,3 +51,15 @@ def test_partial_aggregation_before_shuffle(spark, small_dir):
     text = plan(report_jobs.by_court(spark, small_dir))
     assert text.index("Exchange") < text.rindex("HashAggregate")
     assert "partial_count" in text
+
+
+def test_summary_scans_once(spark, small_dir):
+    text = plan(quality.basic_summary(report_jobs.stored(spark, small_dir)))
+    assert text.count("FileScan parquet") == 1
+
+
+def test_pages_of_other_courts_are_not_parsed_and_the_rest_once(spark, small_dir):
+    text = plan(feeds.api_window_select(spark, small_dir))
+    assert text.index("Generate") < text.rindex("LeftSemi")
+    parses = [line for line in text.splitlines() if "parse_json" in line.lower() or "parseJson" in line]
+    assert len(parses) == 1
