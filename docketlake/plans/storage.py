@@ -16,6 +16,7 @@ from docketlake.operators.api_selection import listed_courts
 from docketlake.schema import PARTITION_COLUMNS, REPORT_NAMES, SQL_NAME, UNIFIED_COLUMNS
 from docketlake.session import use_json_rules, work_dir
 from docketlake.sinks import files as S
+from docketlake.sinks.clustered import lookups, write_clustered
 from docketlake.sinks.replacement import finish_replacements, replace_with_copy
 from docketlake.sources import api_pages as P
 from docketlake.sources import bulk_archive as B
@@ -306,3 +307,10 @@ def dataset_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = out_dir or work_dir(spark, "difference")
     publish_curated(spark, stored(spark, data_dir), out_dir)
     return diff_datasets(spark, table_path(data_dir, "case_metadata"), f"{out_dir}/dataset")
+
+
+def clustered_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None, files: int = 64) -> DataFrame:
+    """The stored rows laid out anew by court and decision date, and how many files a lookup of either reads."""
+    path = f"{out_dir or work_dir(spark, 'clustered')}/dataset"
+    write_clustered(spark, stored(spark, data_dir), path, files)
+    return lookups(spark, path)
