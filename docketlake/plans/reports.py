@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketlake.operators import breaks, case_types, courts, duplicates, name_links, quality, reports, sketches, trends
+from docketlake.operators import breaks, case_types, courts, dependencies, duplicates, name_links, quality, reports, sketches, trends
 from docketlake.session import use_json_rules
 from docketlake.sources.bulk_archive import bulk_cases
 from docketlake.sources.tables import read_feed, read_table
@@ -195,3 +195,8 @@ def case_type_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years in which each named court's yearly volume moved to a new level."""
     return breaks.volume_breaks(stored(spark, data_dir))
+
+
+def field_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored columns determine which others, with the rows that break the rule."""
+    return dependencies.field_dependencies(spark, stored(spark, data_dir))

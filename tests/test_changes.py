@@ -147,3 +147,22 @@ def test_volume_breaks_cover_each_court(spark, small_dir):
         values = np.array([counts[y] for y in range(first, max(counts) + 1)], float)
         expected += [(*key, first + a, first + b - 1, int(values[a:b].sum()), values[a:b].mean()) for a, b in breaks.segments(values)]
     assert_same_rows(spark_rows(reports.volume_breaks(spark, small_dir)), expected)
+
+
+def test_field_dependencies(spark, folder):
+    rows = set(_stored(folder))
+    names, found = [f.name for f in UNIFIED_SCHEMA], {}
+    for size in (1, 2, 3):
+        for known in itertools.combinations(range(10), size):
+            for column in set(range(10)) - set(known):
+                if any(column == c and set(smaller) < set(known) for smaller, c in found):
+                    continue
+                values = {}
+                for r in rows:
+                    values.setdefault(tuple(r[i] for i in known), Counter())[r[column]] += 1
+                broken = len(rows) - sum(max(c.values()) for c in values.values())
+                if broken <= 0.01 * len(rows):
+                    found[known, column] = broken
+    expected = [(",".join(names[i] for i in known), names[c], n, n / len(rows)) for (known, c), n in found.items()]
+    assert expected
+    assert_same_rows(spark_rows(reports.field_dependencies(spark, folder)), expected)
