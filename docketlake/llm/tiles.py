@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Tasks that compare tiles at most; each takes several pairs if there are more.
+MOST_TASKS = 10_000
+
+
 def usable(vector: str) -> Column:
     """True for vectors with at least one component and no null or non-finite one."""
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -72,4 +76,6 @@ def meet(
     from pyspark.sql.types import StructType
 
     empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    # Pairs are few and heavy, so they are dealt to tasks by number, not by size.
+    left, right = (side.repartition(min(blocks * parts, MOST_TASKS), "block", "shard") for side in (left, right))
     return left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard")).applyInArrow(of_pair, schema)

@@ -48,7 +48,7 @@ def test_links_and_groups_of_near_equal_vectors(spark):
             rows.append((len(rows), (centre + rng.normal(size=8) * 0.1).tolist()))
     rows += [(500 - i, rows[3][1]) for i in range(20)] + [(600, [x * 7 for x in rows[3][1]])]
     df = spark.createDataFrame([*rows, *ODD], "id long, v array<double>").selectExpr("*", "0 AS n_links")
-    got = {r.id: r for r in vector_dedup.near_duplicates(spark, df, "id", "v", recall=1.0, shard=100).collect()}
+    got = {r.id: r for r in vector_dedup.near_duplicates(spark, df, "id", "v", recall=1.0, largest=100).collect()}
     assert len(got) == len(rows) + len(ODD)
     x = np.array([v for _, v in rows])
     x /= np.linalg.norm(x, axis=1)[:, None]
