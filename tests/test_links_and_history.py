@@ -5,6 +5,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import os
+import re
 
 import pytest
 import regex
@@ -72,3 +73,10 @@ def test_volume_as_of_every_month(spark, small_dir):
     got = feeds.volume_as_of(spark, small_dir)
     assert got.columns == ["month_end", "court", "year", "cases"]
     assert_same_rows(spark_rows(got), [(*k, n) for k, n in expected.items()])
+
+
+def test_names_are_not_broadcast(spark, small_dir):
+    """Tables of names grow with the cases, however small they look here."""
+    links = name_links.linked_cases(spark, read_table(spark, small_dir, "case_metadata"), ("federal", "state"))
+    keys = re.findall(r"BroadcastHashJoin \[([^\]]*)\]", links._jdf.queryExecution().executedPlan().toString())
+    assert not [k for k in keys if "words" in k or "key" in k]
