@@ -14,7 +14,7 @@ import pytest
 import regex
 
 import brute
-from docketlake.operators import breaks
+from docketlake.operators import breaks, dependencies
 from docketlake.operators.difference import difference
 from docketlake.plans import feeds, reports, storage, streams
 from docketlake.schema import UNIFIED_SCHEMA
@@ -166,3 +166,12 @@ def test_field_dependencies(spark, folder):
     expected = [(",".join(names[i] for i in known), names[c], n, n / len(rows)) for (known, c), n in found.items()]
     assert expected
     assert_same_rows(spark_rows(reports.field_dependencies(spark, folder)), expected)
+
+
+def test_dependencies_are_counted_inside_tasks(spark):
+    rows = spark.range(2000).selectExpr("id AS a", "id % 7 AS b", "id % 40 AS c")
+    sets = [(frozenset("a"), "b"), (frozenset("ac"), "b"), (frozenset("b"), "a")]
+    counted = dependencies._counts(rows, "a", sets, 2000)
+    tasks = counted.rdd.getNumPartitions()
+    assert counted.where("set < 2").count() <= 2 * tasks and counted.where("set = 2").count() <= 7 * tasks
+    assert dependencies._violations(rows, sets, 2000, {"a": 1 / 2000, "b": 1 / 7, "c": 1 / 40}) == {sets[0]: 0, sets[1]: 0, sets[2]: 1993}
