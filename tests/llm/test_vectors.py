@@ -1,6 +1,8 @@
 import math
 import random
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -89,3 +91,16 @@ def test_single_links_are_found_where_audited_queries_have_none(monkeypatch):
     shard = tile(np.arange(2000), x) | {"graph": graph, "beam": beam}
     got = vector_dedup._links(0.9, 0.99)(tile(np.arange(5000, 6000), queries), shard)
     assert sum(got["links"].to_pylist()) == 3
+
+
+def test_a_large_group_needs_no_memory_for_all_its_pairs():
+    n, middle = 3000, np.eye(16)[0]
+    near = middle + np.random.default_rng(0).normal(size=(n, 16)) * 0.01
+    tile = {"ids": np.arange(n).tobytes(), "data": np.c_[near, np.ones(n)].tobytes(), "width": 17}
+    graph, beam = vector_dedup._graph(vector_dedup._unit(near), 0.9, 0.99)
+    tracemalloc.start()
+    found = vector_dedup._links(0.9, 0.99)(tile, tile | {"graph": graph, "beam": beam})
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["links"].to_numpy().sum() == n * (n - 1) and set(found["root"].to_pylist()[n:]) == {0}
+    assert peak < 150e6  # nine million pairs of two ids take as much
