@@ -174,6 +174,12 @@ def test_resume_ignores_batches_without_progress(spark, data_dir, scratch_dir):
     assert_same_rows(spark_rows(result), [r[2:] for r in brute.normalize_bulk(data_dir)])
 
 
+def test_a_large_input_is_cut_into_few_batches(spark, data_dir, scratch_dir):
+    files = read_table(spark, data_dir, "bulk_files")
+    assert resume.resume_bulk_files(spark, files, scratch_dir, batch_files=1) is not None
+    assert 2 < spark.read.parquet(f"{scratch_dir}/progress").select("batch").distinct().count() <= resume.MOST_BATCHES < files.count()
+
+
 def test_stream_api_ingest(spark, any_dir, scratch_dir):
     got = streams.stream_api_ingest(spark, any_dir, scratch_dir)
     assert_same_rows(spark_rows(got), brute.stream_api_ingest(any_dir, brute.listed(any_dir)))
