@@ -98,7 +98,7 @@ def run_latest_stream(
     path: str,
     state_dir: str,
     courts: DataFrame | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     buckets: int = 64,
 ) -> LatestStore:
     """Run the stream of pages at ``path`` until all present files are processed; the store keeps its state.
@@ -109,11 +109,7 @@ def run_latest_stream(
     """
     use_json_rules(spark)
     store = LatestStore(spark, f"{state_dir}/latest", buckets)
-    stream = (
-        spark.readStream.schema(PAGE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(arriving(path))
-    )
+    stream = arriving(spark, path, PAGE_SCHEMA, files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(lambda df, _: store.merge(batch_candidates(df, courts)))
         .option("checkpointLocation", f"{state_dir}/checkpoint")

@@ -21,23 +21,15 @@ from docketlake.sources.tables import arriving
 FILE_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 
 
-def _files_stream(spark: SparkSession, path: str, files_per_trigger: int) -> DataFrame:
-    return (
-        spark.readStream.schema(FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(arriving(path))
-    )
-
-
 def run_bulk_stream(
-    spark: SparkSession, path: str, state_dir: str, files_per_trigger: int = 1
+    spark: SparkSession, path: str, state_dir: str, files_per_trigger: int | None = None
 ) -> None:
     """Process every present file of the stream: rows to ``dataset/``, rejects to ``rejects/``."""
     use_json_rules(spark)
-    rows = conform(B.bulk_cases(_files_stream(spark, path, files_per_trigger)).select(
+    rows = conform(B.bulk_cases(arriving(spark, path, FILE_SCHEMA, files_per_trigger)).select(
         *N.bulk_columns(F.col("rec"))
     ))
-    rejects = B.bulk_skip_malformed(_files_stream(spark, path, files_per_trigger))
+    rejects = B.bulk_skip_malformed(arriving(spark, path, FILE_SCHEMA, files_per_trigger))
     q1 = (
         rows.writeStream.format("parquet")
         .partitionBy(*PARTITION_COLUMNS)

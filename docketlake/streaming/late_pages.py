@@ -15,13 +15,9 @@ from docketlake.sources.tables import arriving
 from docketlake.streaming.api_stream import PAGE_SCHEMA
 
 
-def run_page_log(spark: SparkSession, path: str, state_dir: str, files_per_trigger: int = 1) -> None:
+def run_page_log(spark: SparkSession, path: str, state_dir: str, files_per_trigger: int | None = None) -> None:
     """Append every arriving page's chain position and fetch time to the page log."""
-    stream = (
-        spark.readStream.schema(PAGE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(arriving(path))
-    )
+    stream = arriving(spark, path, PAGE_SCHEMA, files_per_trigger)
     query = (
         stream.select("page_id", "fetch_run", "court", "page_no", "fetched_at")
         .writeStream.format("parquet")

@@ -19,10 +19,10 @@ from docketlake.streaming.api_stream import PAGE_SCHEMA
 CHAIN = ("fetch_run", "court", "page_no")
 
 
-def run_next_log(spark: SparkSession, path: str, state_dir: str, files_per_trigger: int = 1) -> None:
+def run_next_log(spark: SparkSession, path: str, state_dir: str, files_per_trigger: int | None = None) -> None:
     """Append every arriving page's place, fetch time and whether it names a next page to the log."""
     use_json_rules(spark)
-    stream = spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(arriving(path))
+    stream = arriving(spark, path, PAGE_SCHEMA, files_per_trigger)
     following = J.field(J.parse(F.col("body")), "next")
     names_next = F.coalesce((J.kind(following) == "string") & (J.text(following) != ""), F.lit(False))
     query = (

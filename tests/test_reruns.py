@@ -49,6 +49,16 @@ def test_streams_read_folders_and_files_that_arrive_later(spark, small_dir, scra
     assert_same_rows(spark_rows(rows), [r[2:] for r in brute.normalize_bulk(small_dir)])
 
 
+def test_streams_take_many_small_files_at_once(spark, small_dir, scratch_dir):
+    for name, parts in (("api_pages", 4), ("bulk_files", 3), ("feed_courts", 1)):
+        _as_folder(spark, small_dir, scratch_dir, name, parts)
+    batches = lambda state: sum(name.isdigit() for name in os.listdir(f"{scratch_dir}/{state}/commits"))
+    streams.stream_api_ingest(spark, scratch_dir, f"{scratch_dir}/api")
+    assert batches("api/checkpoint") == 1
+    streams.stream_bulk_ingest(spark, scratch_dir, f"{scratch_dir}/bulk")
+    assert batches("bulk/checkpoint/rows") == batches("bulk/checkpoint/rejects") == 1
+
+
 def test_ingests_repeat_into_one_dataset_and_table_and_report(spark, small_dir, scratch_dir):
     files = read_table(spark, small_dir, "bulk_files")
     runs = [
