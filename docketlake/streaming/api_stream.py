@@ -1,12 +1,13 @@
 """Streaming API ingest: saved pages arrive in any order; each (court, id) keeps its latest copy.
 
-The latest-copy table is the state.  It is stored as Parquet partitioned by a
-hash bucket of (court, id).  Each micro-batch reduces its own records to the
-latest copy per key (a map-side combined aggregate), reads only the buckets
-those keys fall in, keeps the newer of stored and incoming copy per key, and
-replaces the touched buckets by way of a complete copy.  Newer means a
-later fetched_at, then a larger page_id, then a later position; so the result
-does not depend on arrival order, and replaying a micro-batch is harmless.
+The latest-copy table is the state.  Each micro-batch reduces its own records
+to the latest copy per key (a map-side combined aggregate) and adds them to the
+recent copies.  Once these are as many as the main table holds, both are merged
+into it by way of a complete copy, so all rewriting together stays in proportion
+to what arrived.  The main table is Parquet partitioned by a hash bucket of
+(court, id).  Reading keeps the newer copy of each key.  Newer means a later
+fetched_at, then a larger page_id, then a later position; so the result does
+not depend on arrival order, and replaying a micro-batch is harmless.
 """
 
 from __future__ import annotations
@@ -71,26 +72,37 @@ class LatestStore:
     def _finish(self) -> None:
         finish_replacements(self.spark, f"{self.path}/data", ["bucket"], f"{self.path}/staging")
 
+    def _recent(self) -> str:
+        """The folder of copies that came since the last merge into the main table; merges are numbered by their notes."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/staging/*.done/_SUCCESS")
+        merges = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        return f"{self.path}/recent/{len(merges or [])}"
+
     def merge(self, candidates: DataFrame) -> None:
-        """Keep the newer of stored and incoming copy per key; a merge that was stopped is finished first."""
+        """Add copies, of which the newest per key counts; a merge that was stopped is finished first."""
         self._finish()
-        data = f"{self.path}/data"
-        incoming = candidates.withColumn("bucket", self._bucket())
-        merged = incoming
+        data, recent = f"{self.path}/data", self._recent()
+        candidates.write.mode("append").parquet(recent)
+        added = self.spark.read.parquet(recent)
         if path_exists(self.spark, data):
-            current = self.spark.read.parquet(data)
-            touched = incoming.select("bucket").distinct()
-            old = current.join(touched, "bucket", "left_semi")
-            merged = _latest_in(old.unionByName(incoming).drop("bucket")).withColumn("bucket", self._bucket())
-        replace_with_copy(self.spark, merged, data, ["bucket"], f"{self.path}/staging")
+            stored = self.spark.read.parquet(data).drop("bucket")
+            if added.count() < stored.count():
+                return
+            added = stored.unionByName(added)
+        elif added.isEmpty():
+            return
+        replace_with_copy(self.spark, _latest_in(added).withColumn("bucket", self._bucket()), data, ["bucket"], f"{self.path}/staging")
 
     def read(self) -> DataFrame:
-        """The stored latest copies; empty (with the store's columns) before the first merge."""
+        """The latest copies; empty (with the store's columns) before the first merge."""
         self._finish()
-        data = f"{self.path}/data"
+        data, recent = f"{self.path}/data", self._recent()
         if not path_exists(self.spark, data):
             return batch_candidates(self.spark.createDataFrame([], PAGE_SCHEMA), None)
-        return self.spark.read.parquet(data).drop("bucket")
+        stored = self.spark.read.parquet(data).drop("bucket")
+        if not path_exists(self.spark, recent):
+            return stored
+        return _latest_in(stored.unionByName(self.spark.read.parquet(recent)))
 
 
 def run_latest_stream(
@@ -103,9 +115,8 @@ def run_latest_stream(
 ) -> LatestStore:
     """Run the stream of pages at ``path`` until all present files are processed; the store keeps its state.
 
-    ``buckets`` sets how finely the store is split: a micro-batch rewrites only
-    the buckets its keys fall in, so more buckets mean less rewriting per
-    batch for a large store (keep it fixed for the life of a store).
+    ``buckets`` sets how finely the main table is split (keep it fixed for the
+    life of a store).
     """
     use_json_rules(spark)
     store = LatestStore(spark, f"{state_dir}/latest", buckets)

@@ -112,6 +112,21 @@ def test_a_stopped_merge_of_latest_copies_loses_nothing(spark, scratch_dir):
     assert Counter(r.case_name for r in store.read().collect()) == {"old": 21, "new": 9}
 
 
+def test_few_new_copies_leave_the_main_table_as_it_is(spark, scratch_dir):
+    store = LatestStore(spark, f"{scratch_dir}/latest", buckets=2)
+    batch = lambda n, at: spark.range(n).selectExpr("'c' AS court", "id", f"{at} AS fetched_at", "id AS page_id", "0 AS position")
+    stored = lambda: {f for _, _, names in os.walk(f"{scratch_dir}/latest/data") for f in names if f.startswith("part")}
+    store.merge(batch(30, 1))
+    before = stored()
+    for at in (2, 3):
+        store.merge(batch(9, at))
+        assert stored() == before
+    assert Counter(r.fetched_at for r in store.read().collect()) == {1: 21, 3: 9}
+    store.merge(batch(12, 2))  # as many as the main table holds, so all go there
+    assert not stored() & before
+    assert Counter(r.fetched_at for r in store.read().collect()) == {1: 18, 2: 3, 3: 9}
+
+
 def test_a_stopped_upsert_is_finished_by_the_next(spark, scratch_dir):
     row = lambda i, year, name="n": (str(i), "c", "state", None, None, name, 1, "cap", year, 1)
     dataset = storage.copy_to_dataset(spark.createDataFrame([row(i, 1850 + i % 3) for i in range(12)], UNIFIED_SCHEMA), f"{scratch_dir}/d")
