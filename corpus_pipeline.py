@@ -7,12 +7,12 @@ the last return the columns of the document table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketlake.llm import jobs, language_id, line_dedup, mixing, simhash
 from docketlake.session import work_dir
-from docketlake.sources.tables import read_table
+from docketlake.sources.tables import read_table, with_stored_place
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +44,13 @@ def order_by_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces and their places in sequences of 1024 tokens."""
-    return jobs.packed(spark, docs)
+    """The documents' pieces and their places in sequences of 1024 tokens, which keep to the stored order.
+
+    ``position`` is the place of a sequence's first document in that order;
+    sequences read by it follow the mixture.
+    """
+    pieces = jobs.packed(spark, with_stored_place(docs, "place"), order="place")
+    return pieces.withColumn("position", F.min("place").over(Window.partitionBy("sequence_id"))).drop("place")
 
 
 STAGES = [

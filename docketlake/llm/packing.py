@@ -117,9 +117,13 @@ def plan_sequences(histogram: dict[int, int], longest: int) -> list[tuple[int, i
     return plan
 
 
-def place(spark: SparkSession, pieces: DataFrame, key: list[str], longest: int = 1024) -> DataFrame:
+def place(spark: SparkSession, pieces: DataFrame, key: list[str], longest: int = 1024, order: str | None = None) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; they need ``length``, from 1 to ``longest``.
 
+    Pieces of one length fill the sequences in the order of the column
+    ``order``, whole numbers from 0, so those of a sequence come from about the
+    same part of the corpus; without it they are shuffled.
+
     ``pieces`` is read more than once, so an expensive one should be written
     first.  Every row gets a slot, repeated ones too.
     """
@@ -140,6 +144,6 @@ def place(spark: SparkSession, pieces: DataFrame, key: list[str], longest: int =
             [pa.array(runs[at, 2] + rank - runs[at, 1]), pa.array(runs[at, 3])], ["sequence_id", "offset"]
         )
 
-    rows = pieces.select(F.struct("*").alias("row"), "length", F.struct(*key).alias("key"))
-    ranked = number_within(rows, ["length"], ["key"], "rank")
+    rows = pieces.select(F.struct("*").alias("row"), "length", F.struct(*key).alias("key"), *([F.col(order).alias("order")] if order else []))
+    ranked = number_within(rows, ["length"], ["key"], "rank", order="order" if order else None)
     return ranked.select("row", slot.asNondeterministic()("length", "rank").alias("slot")).select("row.*", "slot.*")

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 SLICES = 1024
 
 
-def number_within(df: DataFrame, group: list[str], key: list[str], name: str, slices: int = SLICES) -> DataFrame:
+def number_within(df: DataFrame, group: list[str], key: list[str], name: str, slices: int = SLICES, order: str | None = None) -> DataFrame:
     """Add ``name``: the row's number, from 0, among the rows with equal ``group`` columns.
 
     Rows are numbered in the order of a hash of ``key``, a shuffled but
-    repeatable order, ties by ``key`` itself.  Null groups are groups too.
+    repeatable order, ties by ``key`` itself, or in that of the column
+    ``order``, whole numbers from 0.  Null groups are groups too.
     ``df`` is read twice, so an expensive one should be written first.
     """
     keys, groups = [f"key{i}" for i in range(len(key))], [f"group{i}" for i in range(len(group))]
@@ -25,8 +26,13 @@ def number_within(df: DataFrame, group: list[str], key: list[str], name: str, sl
         F.struct(*df.columns).alias("row"),
         *(F.col(c).alias(k) for c, k in zip(key, keys, strict=True)),
         *(F.col(c).alias(g) for c, g in zip(group, groups, strict=True)),
-        F.xxhash64(*key).alias("digest"),
-    ).withColumn("slice", F.pmod(F.shiftright("digest", 40), F.lit(slices)))
+        (F.xxhash64(*key) if order is None else F.col(order)).alias("digest"),
+    )
+    if order is None:
+        cut = cut.withColumn("slice", F.pmod(F.shiftright("digest", 40), F.lit(slices)))
+    else:
+        last = df.agg(F.max(order)).first()[0] or 0
+        cut = cut.withColumn("slice", F.floor(F.col("digest") / (last // slices + 1)))
     counts = cut.groupBy(*groups, "slice").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy(*groups).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(

@@ -61,6 +61,22 @@ def test_mixture_and_packing_hold_every_document(stages):
         assert all(b == a + n for (a, n), (b, _) in zip(parts, parts[1:], strict=False)) and parts[0][0] == 0 and sum(parts[-1]) <= 1024
 
 
+def test_sequences_follow_the_mixture(spark, stages):
+    place = {}
+    for number, row in enumerate(r for f in sorted(stages[4].inputFiles()) for r in spark.read.parquet(f).coalesce(1).collect()):
+        place.setdefault(row.doc_id, number)
+    sequences = {}
+    for p in stages[5].collect():
+        sequences.setdefault((p.sequence_id, p.position), []).append(place[p.doc_id])
+    assert all(position == min(places) for (_, position), places in sequences.items())
+    by_id = stages[4].orderBy("doc_id")
+    folder = f"{os.path.dirname(stages[5].inputFiles()[0].removeprefix('file://'))}-by-id"
+    by_id.write.parquet(folder)
+    other = corpus_pipeline.pack_sequences(spark, spark.read.parquet(folder), "").collect()
+    grouped = lambda rows: {frozenset((r.doc_id, r.piece) for r in rows if r.sequence_id == s) for s in {r.sequence_id for r in rows}}
+    assert grouped(other) != grouped(stages[5].collect())
+
+
 def test_no_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = read_table(spark, folder, "documents").limit(0)
