@@ -155,6 +155,18 @@ def test_archives_read_back_in_order_and_twins_count_once(spark, scratch_dir):
         spark.conf.set(split, before)
 
 
+def test_a_large_archive_is_not_brought_together_in_one_task(spark):
+    lines = spark.range(4000).selectExpr("'bulk_cases_1.jsonl' AS archive", "id AS line_no", "string(id) AS line").repartition(4)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)  # as if there were too many lines to broadcast
+    try:
+        sizes = without_twins(lines).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(sizes) == 4 and sum(r["count"] for r in sizes) == 4000
+
+
 def test_files_on_disk_count_whatever_their_name(spark, scratch_dir):
     names = ["json/_a.json", "json/.b.json", "vol1/json/c d%20=é.json", "vol1/json/empty.json"]
     for name in [*names, "other/json/no.json", "vol1/metadata/no.json", "vol1/json/no.txt", "vol1/json/deep/no.json"]:
