@@ -180,6 +180,12 @@ def test_a_large_input_is_cut_into_few_batches(spark, data_dir, scratch_dir):
     assert 2 < spark.read.parquet(f"{scratch_dir}/progress").select("batch").distinct().count() <= resume.MOST_BATCHES < files.count()
 
 
+def test_many_saved_pages_are_cut_into_few_batches(spark, data_dir, scratch_dir):
+    courts, pages = A.listed_courts(read_table(spark, data_dir, "feed_courts")), read_table(spark, data_dir, "api_pages")
+    assert resume.resume_api_pages(spark, pages, courts, scratch_dir, batch_pages=1) is not None
+    assert 2 < spark.read.parquet(f"{scratch_dir}/progress").select("batch").distinct().count() <= resume.MOST_BATCHES < pages.count()
+
+
 def test_stream_api_ingest(spark, any_dir, scratch_dir):
     got = streams.stream_api_ingest(spark, any_dir, scratch_dir)
     assert_same_rows(spark_rows(got), brute.stream_api_ingest(any_dir, brute.listed(any_dir)))
