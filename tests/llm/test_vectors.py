@@ -1,6 +1,5 @@
 import math
 import random
-
 import tracemalloc
 
 import numpy as np
