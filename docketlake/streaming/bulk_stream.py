@@ -3,7 +3,9 @@
 Each file is independent of all others, so the stream is stateless: two
 queries over the same file stream write unified rows and rejects through
 Spark's Parquet file sink, whose commit log makes every micro-batch land
-exactly once, across restarts too.
+exactly once, across restarts too.  Rows are brought together by source, year
+and month before they are written, so a micro-batch adds about one file to each
+partition, not one from every task.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ def run_bulk_stream(
     use_json_rules(spark)
     rows = conform(B.bulk_cases(arriving(spark, path, FILE_SCHEMA, files_per_trigger)).select(
         *N.bulk_columns(F.col("rec"))
-    ))
+    )).hint("rebalance", *PARTITION_COLUMNS)
     rejects = B.bulk_skip_malformed(arriving(spark, path, FILE_SCHEMA, files_per_trigger))
     q1 = (
         rows.writeStream.format("parquet")

@@ -59,6 +59,12 @@ def test_streams_take_many_small_files_at_once(spark, small_dir, scratch_dir):
     assert batches("bulk/checkpoint/rows") == batches("bulk/checkpoint/rejects") == 1
 
 
+def test_bulk_stream_adds_one_file_to_a_partition(spark, small_dir, scratch_dir):
+    _as_folder(spark, small_dir, scratch_dir, "bulk_files", 8)
+    rows = streams.stream_bulk_ingest(spark, scratch_dir, f"{scratch_dir}/bulk")
+    assert len(rows.inputFiles()) == rows.select("source", "year", "month").distinct().count() > 1
+
+
 def test_ingests_repeat_into_one_dataset_and_table_and_report(spark, small_dir, scratch_dir):
     files = read_table(spark, small_dir, "bulk_files")
     runs = [
