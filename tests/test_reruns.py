@@ -92,6 +92,29 @@ def test_ingests_repeat_into_one_dataset_and_table_and_report(spark, small_dir,
     assert unread == {p.page_id for p in pages if gives_none(p.body)}
 
 
+def test_many_fetch_runs_are_stored_at_once_and_chosen_from_apart(spark, small_dir, scratch_dir, monkeypatch):
+    run = F.concat(F.lit("run-"), (F.col("page_id") % 5).cast("string"))
+    read_table(spark, small_dir, "api_pages").withColumn("fetch_run", run).write.parquet(f"{scratch_dir}/api_pages.parquet")
+    _as_folder(spark, small_dir, scratch_dir, "feed_courts", 1)
+    want = []
+    for pages in (read_table(spark, scratch_dir, "api_pages").where(run == f"run-{n}") for n in range(5)):
+        tables = f"{scratch_dir}/only-{len(want)}"
+        pages.write.parquet(f"{tables}/api_pages.parquet")
+        _as_folder(spark, small_dir, tables, "feed_courts", 1)
+        want += brute.ingest_api(tables)
+    appends, append = [], ingest.S.append_partitioned
+    monkeypatch.setattr(ingest.S, "append_partitioned", lambda *a: (appends.append(a), append(*a)))
+    out = f"{scratch_dir}/out"
+    assert_same_rows(spark_rows(ingest.ingest_runs(spark, scratch_dir, out)), want)
+    assert_same_rows(spark_rows(storage.parquet_scan(spark, f"{out}/dataset")), want)
+    assert len(appends) == 1
+    folders = [f"{out}/run-{n}" for n in range(1, 6)]
+    assert sum(spark.read.text(f"{f}/archive/*.jsonl").count() for f in folders) == len(want)
+    assert sum(ingest.S.read_csv(spark, f"{f}/csv/*").count() for f in folders) == len(want)
+    reports = [spark.read.parquet(f"{f}/reports/*/validation").first() for f in folders]
+    assert all(r.valid for r in reports) and sum(r.row_count for r in reports) == len(want)
+
+
 def test_a_failing_report_leaves_the_others(spark, small_dir, scratch_dir, monkeypatch):
     whole = storage.summary.reports_of
 
